@@ -49,17 +49,13 @@ def collapse_rare(
     return out
 
 
-def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Unpivot ``cols`` into (_name, _value text) rows, keeping other columns."""
-    keep = [c for c in df.columns if c not in cols]
-    parts = [
-        df.select(*keep, F.lit(c).alias("_name"), F.col(c).cast("string").alias("_value"))
-        for c in cols
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def unpivot_text(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """(keep..., _name, _value) rows, one per column of ``cols``, values as text.
+
+    One scan: each input row is expanded in place by ``explode``.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("_name"), F.col(c).cast("string").alias("_value")) for c in cols])
+    return df.select(*keep, F.explode(pairs).alias("_pair")).select(*keep, "_pair._name", "_pair._value")
 
 
 def first_appearance_codes(
@@ -72,7 +68,7 @@ def first_appearance_codes(
     global rank.
     """
     staged = df.withColumn("_fa_order", order)
-    long = _long_values(staged.select("_fa_order", *cols), cols).where(F.col("_value").isNotNull())
+    long = unpivot_text(staged, cols, ["_fa_order"]).where(F.col("_value").isNotNull())
     firsts = long.groupBy("_name", "_value").agg(F.min("_fa_order").alias("_first"))
     ranked = global_rank(firsts, ["_name", "_first"], out="_pos")
     starts = ranked.groupBy("_name").agg(F.min("_pos").alias("_start"))
@@ -89,20 +85,18 @@ def sorted_codes(df: DataFrame, cols: Sequence[str], nulls_last: bool = True) ->
     more value sorted last (or first with ``nulls_last=False``).
     """
     types = dict(df.dtypes)
-    parts = []
+    entries = []
     for c in cols:
         numeric = types[c] != "string"
-        parts.append(
-            df.select(
+        entries.append(
+            F.struct(
                 F.lit(c).alias("_name"),
                 F.col(c).cast("string").alias("_value"),
                 (F.col(c).cast("double") if numeric else F.lit(None).cast("double")).alias("_num"),
                 (F.lit(None).cast("string") if numeric else F.col(c)).alias("_text"),
             )
         )
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+    long = df.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
     distinct = long.distinct().withColumn(
         "_null_rank", F.col("_value").isNull().cast("int") * (1 if nulls_last else -1)
     )
@@ -134,6 +128,72 @@ def _apply_codes(
     return out
 
 
+def category_profile(df: DataFrame, cols: Sequence[str], order: Column | None = None) -> DataFrame:
+    """(_name, _value, _n, _first) for every non-NULL value of every column.
+
+    One unpivoted aggregate: rows per value and, with ``order``, the value's
+    first row. Values are compared as text, which is exact for integer codes
+    and for text.
+    """
+    o = order if order is not None else F.lit(None)
+    long = unpivot_text(df.withColumn("_o", o), cols, ["_o"])
+    return (
+        long.where(F.col("_value").isNotNull())
+        .groupBy("_name", "_value")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_o").alias("_first"))
+    )
+
+
+def counts_collapse_codes(
+    df: DataFrame,
+    cols: Sequence[str],
+    order: Column,
+    coded: Sequence[str],
+    min_count: int = 10,
+    sentinel: str = "-1",
+    count_suffix: str = "_COUNT",
+) -> DataFrame:
+    """Category counts, rare collapse and first-appearance codes in one fit.
+
+    Adds ``c + count_suffix`` (rows sharing the raw value, NULL for NULL),
+    replaces every column by its collapsed value (held by fewer than
+    ``min_count`` rows: ``sentinel``) and the ``coded`` columns by the
+    zero-based first-appearance code of the collapsed value (NULL: -1). All
+    numbers come from one ``category_profile``; a collapsed value's first row
+    is the earliest first row among the raw values it gathers.
+    """
+    profile = category_profile(df, cols, order)
+    collapsed = profile.withColumn(
+        "_cv", F.when(F.col("_n") < min_count, F.lit(sentinel)).otherwise(F.col("_value"))
+    )
+    firsts = (
+        collapsed.where(F.col("_name").isin(list(coded)))
+        .groupBy("_name", "_cv")
+        .agg(F.min("_first").alias("_cfirst"))
+    )
+    ranked = global_rank(firsts, ["_name", "_cfirst"], out="_pos")
+    starts = ranked.groupBy("_name").agg(F.min("_pos").alias("_start"))
+    codes = ranked.join(starts, "_name").select(
+        "_name", "_cv", (F.col("_pos") - F.col("_start")).alias("_code")
+    )
+    mapping = collapsed.join(codes, ["_name", "_cv"], "left")
+    types = dict(df.dtypes)
+    out = df
+    for c in cols:
+        m = mapping.where(F.col("_name") == c).select(
+            F.col("_value").alias("_k"), F.col("_n").alias("_kn"), F.col("_cv").alias("_kcv"), F.col("_code").alias("_kcode")
+        )
+        out = out.join(m, F.col(c).cast("string") == m["_k"], "left")
+        if c in coded:
+            value = F.coalesce(F.col("_kcode"), F.lit(-1)).cast("long")
+        elif types[c] == "string":
+            value = F.col("_kcv")
+        else:
+            value = F.col("_kcv").cast(types[c])
+        out = out.withColumn(c + count_suffix, F.col("_kn")).withColumn(c, value).drop("_k", "_kn", "_kcv", "_kcode")
+    return out
+
+
 def distinct_encode(
     df: DataFrame, cols: Sequence[str], key: str = "id", suffix: str = "_unique"
 ) -> DataFrame:

@@ -369,8 +369,12 @@ def with_lengths(base: DataFrame) -> DataFrame:
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
     """For twelve categories, how many companies share each company's value."""
     base = with_lengths(_base(spark, root)).select("id", *COUNTED)
-    counted = encode.count_encode(base, COUNTED)
-    return counted.select("id", *[f"{c}_COUNT" for c in COUNTED])
+    profile = encode.category_profile(base, COUNTED)
+    out = base
+    for c in COUNTED:
+        m = profile.where(F.col("_name") == c).select(F.col("_value").alias("_k"), F.col("_n").alias(f"{c}_COUNT"))
+        out = out.join(m, F.col(c).cast("string") == m["_k"], "left").drop("_k")
+    return out.select("id", *[f"{c}_COUNT" for c in COUNTED])
 
 
 CATEGORY_COUNTS_SQL = (
@@ -387,8 +391,7 @@ def collapsed_codes(base: DataFrame, min_count: int = 10) -> DataFrame:
     """Rare values collapsed to the sentinel, four text columns coded by first
     appearance in stored order. Needs ``_file`` and ``_row``."""
     staged = with_lengths(base).select("id", "_file", "_row", *COUNTED)
-    collapsed = encode.collapse_rare(staged, COUNTED, min_count=min_count)
-    coded = encode.first_appearance_codes(collapsed, FIRST_APPEARANCE_CODED, stored_order())
+    coded = encode.counts_collapse_codes(staged, COUNTED, stored_order(), FIRST_APPEARANCE_CODED, min_count=min_count)
     out = [F.col("oplocdistrict")] + [F.col(c).cast("long").alias(c) for c in COUNTED[1:]]
     return coded.select("id", *out)
 

@@ -104,17 +104,9 @@ def company_matrix(base: DataFrame, min_count: int = 10) -> DataFrame:
         floor_days(start, end).alias("opfrom_TIME"),
         to_latest.alias("opfrom_TONOW"),
     )
-    counted = encode.count_encode(derived, co.COUNTED)
-    collapsed = counted.withColumns(
-        {
-            c: F.when(
-                F.col(f"{c}_COUNT") < min_count,
-                F.lit("-1") if c in TEXT_CODES else F.lit(-1).cast(dict(counted.dtypes)[c]),
-            ).otherwise(F.col(c))
-            for c in co.COUNTED
-        }
+    coded = encode.counts_collapse_codes(
+        derived, co.COUNTED, stored_order(), co.FIRST_APPEARANCE_CODED, min_count=min_count
     )
-    coded = encode.first_appearance_codes(collapsed, co.FIRST_APPEARANCE_CODED, stored_order())
     return coded.drop("_file", "_row").withColumn("oplocdistrict", F.col("oplocdistrict").cast("long"))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,9 +29,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage."""
+    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+
+    The rows are persisted first, so writing the checkpoint does not compute
+    them a second time.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    frozen = df.checkpoint(eager=True)
+    df.unpersist()
+    return frozen
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from entrisk.ml import boost
 from entrisk.operators import metrics as me
+from entrisk.sources.checkpoint import scratch_path
 
 
 @dataclass
@@ -72,26 +73,36 @@ def config_ensemble(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every configuration cross-validated on the same folds.
 
+    Each fit writes its held-out and test probabilities to its own partition
+    of a table in the checkpoint folder, so the ensemble reads one flat table
+    (no plan with a hundred branches) and a lost executor never forces a refit.
     Returns the test score (mean over folds, then over configurations, so a
     repeated configuration weighs double), the per-configuration fold F1 and
     the out-of-fold scores averaged over configurations.
     """
-    jobs, keys = [], []
-    for ci, params in enumerate(configs):
-        for f in range(n_folds):
-            keys.append((ci, f))
-            jobs.append((lambda p=params, fold=f: boost.fit(train.where(F.col("fold") != fold), p, spec)))
-    models = boost.fit_many(jobs, parallelism)
-    tests, oofs = [], []
-    for (ci, f), model in zip(keys, models):
-        tests.append(boost.positive_probability(model, test).select("id", F.lit(ci).alias("config"), "score"))
-        oofs.append(
-            boost.positive_probability(model, train.where(F.col("fold") == f), keep=("id", "label", "fold"))
-            .withColumn("config", F.lit(ci))
-        )
-    per_config = _union(tests).groupBy("id", "config").agg(F.avg("score").alias("score"))
+    spark = train.sparkSession
+    out = scratch_path(spark, "fold-predictions")
+
+    def job(ci: int, params: boost.BoostParams, f: int):
+        def run():
+            model = boost.fit(train.where(F.col("fold") != f), params, spec)
+            held = boost.positive_probability(model, train.where(F.col("fold") == f), keep=("id", "label", "fold"))
+            scored = boost.positive_probability(model, test).select(
+                "id", F.lit(None).cast("int").alias("label"), F.lit(None).cast("int").alias("fold"), "score"
+            )
+            rows = held.withColumn("part", F.lit("oof")).unionByName(scored.withColumn("part", F.lit("test")))
+            rows.coalesce(1).write.mode("overwrite").parquet(f"{out}/config={ci}/model_fold={f}")
+            return ci, f
+        return run
+
+    boost.fit_many(
+        [job(ci, p, f) for ci, p in enumerate(configs) for f in range(n_folds)], parallelism
+    )
+    preds = spark.read.parquet(out)
+    tests = preds.where(F.col("part") == "test")
+    per_config = tests.groupBy("id", "config").agg(F.avg("score").alias("score"))
     test_scores = per_config.groupBy("id").agg(F.avg("score").alias("score"))
-    oof = _union(oofs)
+    oof = preds.where(F.col("part") == "oof")
     fold_f1 = me.binary_f1(oof.withColumn("pred", me.threshold("score", cut)), ["config", "fold"])
     oof_mean = oof.groupBy("id", "label", "fold").agg(F.avg("score").alias("oof_score"))
     return test_scores, fold_f1, oof_mean

@@ -18,12 +18,15 @@ from entrisk.functions.text import MISSING_TEXT, char_length, item_count, prefix
 from entrisk.operators import encode
 from entrisk.plans import children as ch
 from entrisk.plans import company as co
+from entrisk.plans.profile import null_profile_of, sparse_columns
 from entrisk.sources.tables import Tables, stored_order
 
-# Raw company measures and flags that enter the six-table matrix as they are.
+# Raw company measures and flags that may enter the six-table matrix as they are;
+# those the missing-value profile marks as almost never filled are dropped first.
 RAW_NUMERIC = (
-    "state", "adbusign", "townsign", "regtype", "empnum", "compform",
-    "parnum", "exenum", "venind", "regcap", "reccap",
+    "state", "adbusign", "townsign", "regtype", "empnum", "compform", "parnum", "exenum",
+    "venind", "regcap", "reccap", "ptbusscope", "midpreindcode", "protype", "forreccap",
+    "forregcap", "congro",
 )
 TEXT_CODES = {"oplocdistrict", "industryphy", "dom", "oploc", "opform"}
 
@@ -77,7 +80,17 @@ LEFT JOIN c ON spine.id = c.id LEFT JOIN a ON spine.id = a.id
 ASSEMBLE_CHILD_BLOCKS_SQL = _assemble_sql()
 
 
-def company_matrix(base: DataFrame, min_count: int = 10) -> DataFrame:
+def kept_raw_columns(base: DataFrame, ratio: float = 0.01) -> list[str]:
+    """RAW_NUMERIC without the columns whose missing share is at least 1 - ratio.
+
+    One aggregate over the table; the profile row is as wide as the schema.
+    """
+    profile = null_profile_of(base.select(*RAW_NUMERIC), "base_info")
+    sparse = {r["column_name"] for r in sparse_columns(profile, ratio).collect()}
+    return [c for c in RAW_NUMERIC if c not in sparse]
+
+
+def company_matrix(base: DataFrame, min_count: int = 10, raw: list[str] | None = None) -> DataFrame:
     """Company derivations, category counts, rare collapse and codes.
 
     ``base`` needs ``_file`` and ``_row``. Counts are computed once and reused
@@ -90,7 +103,7 @@ def company_matrix(base: DataFrame, min_count: int = 10) -> DataFrame:
     derived = base.select(
         "id", "_file", "_row",
         *[c for c in co.COUNTED if c not in ("opscope_len", "oploc_len")],
-        *RAW_NUMERIC,
+        *(raw if raw is not None else kept_raw_columns(base)),
         char_length("opscope", MISSING_TEXT).alias("opscope_len"),
         char_length("oploc", MISSING_TEXT).alias("oploc_len"),
         char_length("dom", MISSING_TEXT).alias("dom_len"),

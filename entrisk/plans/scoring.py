@@ -127,11 +127,18 @@ def seed_ensemble_report(
     matrix = fe.encoded_matrix(t).withColumn("role", F.when(F.col("label").isNotNull(), "train").otherwise("test"))
     matrix = matrix.persist(StorageLevel.MEMORY_AND_DISK)
     spec = boost.feature_spec(matrix, boost.numeric_features(matrix))
-    oofs, tests, f1s = [], [], []
+    prepared = []
     for s in seeds:
         folds = fo.stratified_folds(t("entprise_info"), k=5, seed=s)
-        train, test = cv.prepare(matrix, folds, spec)
-        result = cv.cross_validate(train, test, boost.with_seed(params, s), spec)
+        prepared.append((s, *cv.prepare(matrix, folds, spec)))
+
+    def run(entry):
+        s, train, test = entry
+        return s, cv.cross_validate(train, test, boost.with_seed(params, s), spec, parallelism=5)
+
+    results = boost.fit_many([lambda e=e: run(e) for e in prepared], parallelism=len(prepared))
+    oofs, tests, f1s = [], [], []
+    for s, result in results:
         oofs.append(result.oof.select("id", "oof_score", F.lit(s).alias("seed")))
         tests.append(result.test.select("id", "score", F.lit(s).alias("seed")))
         f1s.append(result.fold_f1.withColumn("seed", F.lit(s)))

@@ -33,6 +33,8 @@ DEFAULT_PARAMS = boost.from_leaf_params(0.149, 8, 4, 150, 18, 99)
 # Depth-8 trees for the encoded matrix, with a rate that suits the capped tree count.
 DEEP_PARAMS = boost.BoostParams(step_size=0.1, max_depth=8, max_iter=20, min_instances=1, seed=2020)
 STACK_PARAMS = boost.BoostParams(step_size=0.05, max_depth=5, max_iter=55, seed=2020)
+# Shallower trees with larger leaves for the small label-coded holdout matrix.
+HOLDOUT_PARAMS = boost.BoostParams(step_size=0.149, max_depth=4, max_iter=20, min_instances=10, seed=99, validation_tol=1e-4)
 SEEDS = (2020, 2021, 2022)
 
 
@@ -198,8 +200,8 @@ def write_importances(table: DataFrame, out: str) -> None:
 
 
 def stack_report(spark: SparkSession, root: str, runs: Sequence[str] = ("run_a", "run_b", "run_c"),
-                 params: boost.BoostParams = STACK_PARAMS) -> tuple[DataFrame, DataFrame]:
-    """(test scores of the meta-model, its out-of-fold F1 per fold)."""
+                 params: boost.BoostParams = STACK_PARAMS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(test scores of the meta-model, its out-of-fold F1 per fold, its out-of-fold scores)."""
     t = Tables(spark, root)
     scores = t("score_files").where(F.col("run").isin(list(runs)))
     sc.check_run_coverage(scores, runs)
@@ -214,12 +216,12 @@ def stack_report(spark: SparkSession, root: str, runs: Sequence[str] = ("run_a",
     cv_train = meta_train.join(folds.select("id", "fold"), "id").persist(StorageLevel.MEMORY_AND_DISK)
     result = cv.cross_validate(cv_train, meta_test, params, spec)
     model = boost.fit(meta_train, params, spec)
-    return boost.positive_probability(model, meta_test), result.fold_f1
+    return boost.positive_probability(model, meta_test), result.fold_f1, result.oof
 
 
 def stack_scores(spark: SparkSession, root: str) -> DataFrame:
     """A boosted meta-model over three runs' out-of-fold scores scores the evaluate companies."""
-    scores, fold_f1 = stack_report(spark, root)
+    scores, fold_f1, _ = stack_report(spark, root)
     _report("stack_oof_f1", fold_f1)
     return scores
 
@@ -242,11 +244,11 @@ def holdout_matrix(t: Tables) -> DataFrame:
     return roles.join(raw, "id").join(codes, "id").join(tfidf, "id", "left").join(counts, "id", "left")
 
 
-def holdout_report(spark: SparkSession, root: str, beta: float = 2.0, params: boost.BoostParams = DEFAULT_PARAMS) -> tuple[DataFrame, DataFrame]:
+def holdout_report(spark: SparkSession, root: str, beta: float = 2.0, params: boost.BoostParams = HOLDOUT_PARAMS) -> tuple[DataFrame, DataFrame]:
     """(template filled with scores, holdout F1 with a 0.5 cut)."""
     t = Tables(spark, root)
     matrix = holdout_matrix(t).persist(StorageLevel.MEMORY_AND_DISK)
-    spec = boost.feature_spec(matrix, boost.numeric_features(matrix))
+    spec = boost.feature_spec(matrix, boost.numeric_features(matrix), co.LABEL_ENCODED)
     split = fo.holdout_split(t("entprise_info")).select("id", (F.col("part") == "valid").alias("_valid"))
     labelled = fo.cost_weights(matrix.where(F.col("label").isNotNull()), beta=beta).join(split, "id")
     train = boost.assemble(labelled, spec, keep=("id", "label", "weight", "_valid"))
@@ -280,7 +282,7 @@ def risk_scoring(
     t = Tables(spark, root)
     config_scores, _, _ = config_ensemble_report(spark, root, configs)
     seed_scores, _ = seed_ensemble_report(spark, root, seeds)
-    stacked, _ = stack_report(spark, root)
+    stacked, _, _ = stack_report(spark, root)
     submitted = t("score_files").where(F.col("split") == "test").groupBy("id", "run").agg(F.max("score").alias("score"))
     submitted_mean = submitted.groupBy("id").agg(F.avg("score").alias("score"))
     parts = {

@@ -43,7 +43,7 @@ def cross_validate(
     params: boost.BoostParams,
     spec: boost.FeatureSpec,
     n_folds: int = 5,
-    parallelism: int = 4,
+    parallelism: int = 5,
     cut: float = 0.5,
 ) -> CVResult:
     def job(f):

@@ -56,8 +56,8 @@ def cross_validate(
             boost.positive_probability(model, train.where(F.col("fold") == f), keep=("id", "label", "fold"))
         )
         tests.append(boost.positive_probability(model, test).withColumn("fold", F.lit(f)))
-    oof = _union(held_out).withColumnRenamed("score", "oof_score")
-    test_scores = _union(tests).groupBy("id").agg(F.avg("score").alias("score"))
+    oof = union_all(held_out).withColumnRenamed("score", "oof_score")
+    test_scores = union_all(tests).groupBy("id").agg(F.avg("score").alias("score"))
     fold_f1 = me.binary_f1(oof.withColumn("pred", me.threshold("oof_score", cut)), ["fold"])
     return CVResult(oof, test_scores, fold_f1, models)
 
@@ -108,7 +108,7 @@ def config_ensemble(
     return test_scores, fold_f1, oof_mean
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -8,7 +8,6 @@ whose hot keys the skew-join rule splits.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -274,8 +273,3 @@ def target_encode(
         out = out.withColumn(prefix + c, smoothed_mean(n, total, prior, k, smoothing))
         out = out.drop("_vn", "_vs", "_n", "_s")
     return out.drop("_fold_key")
-
-
-def sigmoid_weight_at(n: int, k: float = 1.0, s: float = 1.0) -> float:
-    """The smoothing weight as a number, for checks."""
-    return 1.0 / (1.0 + math.exp(-(n - k) / s))

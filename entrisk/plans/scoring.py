@@ -144,9 +144,9 @@ def seed_ensemble_report(
         oofs.append(result.oof.select("id", "oof_score", F.lit(s).alias("seed")))
         tests.append(result.test.select("id", "score", F.lit(s).alias("seed")))
         f1s.append(result.fold_f1.withColumn("seed", F.lit(s)))
-    oof = cv._union(oofs).groupBy("id").agg(F.avg("oof_score").alias("score")).withColumn("role", F.lit("train"))
-    test_scores = cv._union(tests).groupBy("id").agg(F.avg("score").alias("score")).withColumn("role", F.lit("test"))
-    fold_f1 = cv._union(f1s)
+    oof = cv.union_all(oofs).groupBy("id").agg(F.avg("oof_score").alias("score")).withColumn("role", F.lit("train"))
+    test_scores = cv.union_all(tests).groupBy("id").agg(F.avg("score").alias("score")).withColumn("role", F.lit("test"))
+    fold_f1 = cv.union_all(f1s)
     return oof.unionByName(test_scores).select("id", "role", "score"), fold_f1
 
 
@@ -280,9 +280,15 @@ def risk_scoring(
     configuration ensemble counted twice.
     """
     t = Tables(spark, root)
-    config_scores, _, _ = config_ensemble_report(spark, root, configs)
-    seed_scores, _ = seed_ensemble_report(spark, root, seeds)
-    stacked, _, _ = stack_report(spark, root)
+    # The three model stages are independent; their fits interleave on the cluster.
+    (config_scores, _, _), (seed_scores, _), (stacked, _, _) = boost.fit_many(
+        [
+            lambda: config_ensemble_report(spark, root, configs),
+            lambda: seed_ensemble_report(spark, root, seeds),
+            lambda: stack_report(spark, root),
+        ],
+        parallelism=3,
+    )
     submitted = t("score_files").where(F.col("split") == "test").groupBy("id", "run").agg(F.max("score").alias("score"))
     submitted_mean = submitted.groupBy("id").agg(F.avg("score").alias("score"))
     parts = {

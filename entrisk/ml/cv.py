@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +31,8 @@ def prepare(
 ) -> tuple[DataFrame, DataFrame]:
     """Persisted (id, label, fold, features) for labelled rows and (id, features) to score."""
     labelled = matrix.where(F.col("label").isNotNull()).drop("fold").join(folds.select("id", "fold"), "id")
-    train = boost.assemble(labelled, spec, keep=("id", "label", "fold")).persist(StorageLevel.MEMORY_AND_DISK)
-    test = boost.assemble(matrix.where(F.col("role") == test_role), spec, keep=("id",)).persist(StorageLevel.MEMORY_AND_DISK)
+    train = boost.sized(boost.assemble(labelled, spec, keep=("id", "label", "fold")))
+    test = boost.sized(boost.assemble(matrix.where(F.col("role") == test_role), spec, keep=("id",)))
     return train, test
 
 

@@ -58,7 +58,7 @@ def train_boosted(spark: SparkSession, root: str, params: boost.BoostParams = DE
     matrix, spec = _six_table(t)
     split = fo.holdout_split(t("entprise_info")).select("id", (F.col("part") == "valid").alias("_valid"))
     labelled = matrix.where(F.col("label").isNotNull()).join(split, "id")
-    train = boost.assemble(labelled, spec, keep=("id", "label", "_valid"))
+    train = boost.sized(boost.assemble(labelled, spec, keep=("id", "label", "_valid")))
     model = boost.fit(train, params, spec, validation="_valid")
     scored = boost.positive_probability(model, boost.assemble(matrix.where(F.col("role") == "test"), spec, keep=("id",)))
     return scored.select("id", "score", me.threshold("score").alias("pred"))
@@ -90,6 +90,19 @@ def cross_validate(spark: SparkSession, root: str, params: boost.BoostParams = D
     return test
 
 
+def cross_validate_fold_f1(spark: SparkSession, root: str, params: boost.BoostParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per fold of the five-fold model: confusion counts and F1 at a strict 0.5 cut,
+    with the mean and population std of fold F1 on every row."""
+    _, fold_f1, summary = cross_validate_report(spark, root, params)
+    fold_f1 = fold_f1.persist(StorageLevel.MEMORY_AND_DISK)
+    row = me.summarize(fold_f1.withColumn("_all", F.lit(1)), ["_all"]).first()
+    return fold_f1.select(
+        "fold", "tp", "fp", "fn", "f1",
+        F.lit(row["f1_mean"]).cast("double").alias("f1_mean"),
+        F.lit(row["f1_std"]).cast("double").alias("f1_std"),
+    )
+
+
 def oof_predictions(spark: SparkSession, root: str, params: boost.BoostParams = DEFAULT_PARAMS) -> DataFrame:
     """Each labelled company scored by the fold model that never saw it."""
     return _cv(spark, root, params).oof.select("id", "label", "fold", "oof_score")
@@ -98,8 +111,14 @@ def oof_predictions(spark: SparkSession, root: str, params: boost.BoostParams =
 # ---------------------------------------------------------------- ensembles
 
 
+# Trees per member of the twenty-configuration ensemble: a hundred fits are averaged, so
+# each member is kept smaller than a single model.
+ENSEMBLE_MAX_TREES = 10
+
+
 def config_ensemble_report(
-    spark: SparkSession, root: str, configs: Sequence[tuple] = boost.ENSEMBLE_CONFIGS, max_trees: int = 20
+    spark: SparkSession, root: str, configs: Sequence[tuple] = boost.ENSEMBLE_CONFIGS,
+    max_trees: int = ENSEMBLE_MAX_TREES,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(test scores, mean and population std of fold F1 per configuration,
     configurations ranked by mean F1 with ties by id)."""
@@ -213,7 +232,7 @@ def stack_report(spark: SparkSession, root: str, runs: Sequence[str] = ("run_a",
     meta_train = boost.assemble(train_rows, spec, keep=("id", "label"))
     meta_test = boost.assemble(test_rows, spec, keep=("id",))
     folds = fo.stratified_folds(labels.join(train_rows.select("id"), "id"), k=5, seed=2020)
-    cv_train = meta_train.join(folds.select("id", "fold"), "id").persist(StorageLevel.MEMORY_AND_DISK)
+    cv_train = boost.sized(meta_train.join(folds.select("id", "fold"), "id"))
     result = cv.cross_validate(cv_train, meta_test, params, spec)
     model = boost.fit(meta_train, params, spec)
     return boost.positive_probability(model, meta_test), result.fold_f1, result.oof
@@ -251,7 +270,7 @@ def holdout_report(spark: SparkSession, root: str, beta: float = 2.0, params: bo
     spec = boost.feature_spec(matrix, boost.numeric_features(matrix), co.LABEL_ENCODED)
     split = fo.holdout_split(t("entprise_info")).select("id", (F.col("part") == "valid").alias("_valid"))
     labelled = fo.cost_weights(matrix.where(F.col("label").isNotNull()), beta=beta).join(split, "id")
-    train = boost.assemble(labelled, spec, keep=("id", "label", "weight", "_valid"))
+    train = boost.sized(boost.assemble(labelled, spec, keep=("id", "label", "weight", "_valid")))
     model = boost.fit(train, params, spec, weight="weight", validation="_valid")
     valid = boost.positive_probability(model, train.where(F.col("_valid")), keep=("id", "label"))
     f1 = me.binary_f1(valid.withColumn("pred", me.threshold("score")).withColumn("_all", F.lit(1)), ["_all"]).drop("_all")

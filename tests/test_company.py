@@ -40,3 +40,11 @@ def test_matches_sql(spark, duck, root, job, sql, key):
     got = job(spark, root).toPandas()
     want = duck.execute(sql).df()
     assert_frames_equal(got, want, key, rel=1e-9, abs_=1e-9)
+
+
+def test_write_without_sparse_columns(spark, root, scratch_dir):
+    dropped = pr.write_without_sparse(spark, root, scratch_dir)
+    assert "ptbusscope" in dropped["base_info"]
+    back = spark.read.parquet(f"{scratch_dir}/base_info.parquet")
+    assert not set(dropped["base_info"]) & set(back.columns)
+    assert back.count() == spark.read.parquet(f"{root}/base_info.parquet").count()

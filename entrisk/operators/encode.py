@@ -22,10 +22,15 @@ def value_counts(df: DataFrame, col: str, out: str = "n") -> DataFrame:
 
 
 def count_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_COUNT") -> DataFrame:
-    """Add ``c + suffix``: rows sharing each row's value of ``c``; NULL for NULL."""
+    """Add ``c + suffix``: rows sharing each row's value of ``c``; NULL for NULL.
+
+    All columns are counted in one unpivoted aggregate, then joined per column.
+    """
+    profile = category_profile(df, cols)
     out = df
     for c in cols:
-        out = out.join(value_counts(df, c, c + suffix), c, "left")
+        m = profile.where(F.col("_name") == c).select(F.col("_value").alias("_k"), F.col("_n").alias(c + suffix))
+        out = out.join(m, F.col(c).cast("string") == m["_k"], "left").drop("_k")
     return out
 
 
@@ -253,18 +258,17 @@ def target_encode(
             prior = F.when(fold_col == F.lit(r["_f"]), F.lit(value).cast("double")).otherwise(prior)
 
     out = df.withColumn("_fold_key", fold_col)
+    # Label count and sum per (column, value, fold) for every column in one aggregate.
+    long = unpivot_text(labelled.withColumn("_f", fold_col).withColumn("_y", F.col(label).cast("double")), cols, ["_f", "_y"])
+    per = long.groupBy("_name", "_value", "_f").agg(F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_s"))
+    totals = per.groupBy("_name", "_value").agg(F.sum("_n").alias("_vn"), F.sum("_s").alias("_vs"))
     for c in cols:
-        per = labelled.groupBy(F.col(c).alias("_v"), fold_col.alias("_f")).agg(
-            F.count(F.lit(1)).alias("_n"), F.sum(F.col(label).cast("double")).alias("_s")
-        )
-        totals = per.groupBy("_v").agg(F.sum("_n").alias("_vn"), F.sum("_s").alias("_vs"))
-        out = out.join(totals, F.col(c).eqNullSafe(totals["_v"]), "left").drop("_v")
+        key = F.col(c).cast("string")
+        t = totals.where(F.col("_name") == c).select(F.col("_value").alias("_v"), "_vn", "_vs")
+        out = out.join(t, key.eqNullSafe(t["_v"]), "left").drop("_v")
         if fold:
-            out = out.join(
-                per.select(F.col("_v").alias("_v2"), F.col("_f").alias("_f2"), "_n", "_s"),
-                F.col(c).eqNullSafe(F.col("_v2")) & (F.col("_fold_key") == F.col("_f2")),
-                "left",
-            ).drop("_v2", "_f2")
+            pf = per.where(F.col("_name") == c).select(F.col("_value").alias("_v2"), F.col("_f").alias("_f2"), "_n", "_s")
+            out = out.join(pf, key.eqNullSafe(F.col("_v2")) & (F.col("_fold_key") == F.col("_f2")), "left").drop("_v2", "_f2")
             n = F.coalesce("_vn", F.lit(0)) - F.coalesce("_n", F.lit(0))
             total = F.coalesce("_vs", F.lit(0.0)) - F.coalesce("_s", F.lit(0.0))
         else:

@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from entrisk.operators.rank import global_rank
 
 
-def value_counts(df: DataFrame, col: str, out: str = "n") -> DataFrame:
-    """Rows per non-NULL value of ``col`` (partially aggregated before the shuffle)."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(out))
-
-
 def count_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_COUNT") -> DataFrame:
     """Add ``c + suffix``: rows sharing each row's value of ``c``; NULL for NULL.
 
@@ -39,13 +34,15 @@ def collapse_rare(
 ) -> DataFrame:
     """Replace values held by fewer than ``min_count`` rows with ``sentinel``.
 
-    Text columns get the sentinel as text; NULL stays NULL.
+    Text columns get the sentinel as text; NULL stays NULL. Counts of all
+    columns come from one unpivoted aggregate.
     """
+    profile = category_profile(df, cols)
     out = df
     types = dict(df.dtypes)
     for c in cols:
-        counts = value_counts(df, c, "_rare_n")
-        out = out.join(counts, c, "left")
+        m = profile.where(F.col("_name") == c).select(F.col("_value").alias("_k"), F.col("_n").alias("_rare_n"))
+        out = out.join(m, F.col(c).cast("string") == m["_k"], "left").drop("_k")
         fill = F.lit(str(sentinel)) if types[c] == "string" else F.lit(sentinel).cast(types[c])
         out = out.withColumn(
             c, F.when(F.col("_rare_n") < min_count, fill).otherwise(F.col(c))
@@ -201,13 +198,16 @@ def counts_collapse_codes(
 def distinct_encode(
     df: DataFrame, cols: Sequence[str], key: str = "id", suffix: str = "_unique"
 ) -> DataFrame:
-    """Add ``c + suffix``: distinct ``key`` values sharing each row's value of ``c``."""
+    """Add ``c + suffix``: distinct ``key`` values sharing each row's value of ``c``.
+
+    One unpivoted aggregate: distinct keys per (column, value).
+    """
+    long = unpivot_text(df, cols, [key]).where(F.col("_value").isNotNull())
+    counts = long.groupBy("_name", "_value").agg(F.count_distinct(key).alias("_d"))
     out = df
     for c in cols:
-        counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(
-            F.count_distinct(key).alias(c + suffix)
-        )
-        out = out.join(counts, c, "left")
+        m = counts.where(F.col("_name") == c).select(F.col("_value").alias("_k"), F.col("_d").alias(c + suffix))
+        out = out.join(m, F.col(c).cast("string") == m["_k"], "left").drop("_k")
     return out
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrisk.sources.checkpoint import scratch_path
+from entrisk.sources.files import read_csv_table
 from entrisk.sources.tables import COMPANY_TABLES, read_table
 
 UNIQUE_KEYS = ("base_info", "entprise_info", "entprise_evaluate")
@@ -52,10 +53,16 @@ def check_references(tables: dict[str, DataFrame], stats: dict[str, dict]) -> No
 
 
 def ingest(
-    spark: SparkSession, root: str, out: str, tables: Sequence[str] = COMPANY_TABLES
+    spark: SparkSession, root: str, out: str, tables: Sequence[str] = COMPANY_TABLES, fmt: str = "parquet"
 ) -> DataFrame:
-    """Check and write every table below ``out``; returns the per-table counts."""
-    frames = {t: read_table(spark, root, t) for t in tables}
+    """Check and write every table below ``out``; returns the per-table counts.
+
+    ``fmt`` is the delivered format: 'parquet' (NAME.parquet) or 'csv' (NAME.csv).
+    """
+    if fmt == "csv":
+        frames = {t: read_csv_table(spark, f"{root.rstrip('/')}/{t}.csv", t) for t in tables}
+    else:
+        frames = {t: read_table(spark, root, t) for t in tables}
     stats = {t: table_stats(frames[t], t) for t in tables}
     check_references(frames, stats)
     for t, df in frames.items():

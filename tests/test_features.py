@@ -61,3 +61,15 @@ def test_feature_codes_ignore_partitioning(spark, root):
     a = fe.company_matrix(base).select("id", "dom", "industryphy").toPandas().sort_values("id").reset_index(drop=True)
     b = fe.company_matrix(base.repartition(7, F.rand(3))).select("id", "dom", "industryphy").toPandas().sort_values("id").reset_index(drop=True)
     assert a.equals(b)
+
+
+def test_ingest_reads_delivered_csv(spark, root, scratch_dir):
+    from entrisk.sources.files import write_table
+    from entrisk.sources.tables import COMPANY_TABLES, read_table
+
+    src = f"{scratch_dir}/csv"
+    for name in COMPANY_TABLES:
+        write_table(read_table(spark, root, name), f"{src}/{name}.csv", fmt="csv")
+    from_csv = ig.ingest(spark, src, f"{scratch_dir}/typed", fmt="csv").toPandas().set_index("table_name")
+    from_parquet = ig.ingest(spark, root, f"{scratch_dir}/typed2").toPandas().set_index("table_name")
+    assert from_csv.equals(from_parquet)

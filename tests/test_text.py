@@ -59,3 +59,31 @@ def test_clean_tokens_removes_brackets_punctuation_and_stopwords(spark):
     got = {r["id"]: r["tokens"] for r in tx.clean_scope_tokens(base, stops).collect()}
     assert got["a"] == ["软件开发", "技术咨询"]
     assert got["b"] == []
+
+
+def test_embedding_average_equals_mean_of_word_vectors(spark):
+    import numpy as np
+
+    from entrisk.ml.embedding import average_vectors, fit_embedding
+
+    # Made-up token sequences for the test, one of them empty.
+    seqs = spark.createDataFrame(
+        [("a", ["x", "y", "x"]), ("b", ["y", "z"]), ("c", [])], "id string, tokens array<string>"
+    )
+    model = fit_embedding(seqs, "tokens", 4, epochs=2, num_partitions=1)
+    vectors = {r["word"]: np.array(r["vector"].toArray()) for r in model.getVectors().collect()}
+    got = {r["id"]: np.array([r[f"v_{i}"] for i in range(4)]) for r in average_vectors(model, seqs, "id", 4, "v").collect()}
+    for rid, toks in (("a", ["x", "y", "x"]), ("b", ["y", "z"])):
+        assert np.allclose(got[rid], np.mean([vectors[t] for t in toks], axis=0), atol=1e-6)
+    assert np.allclose(got["c"], 0.0)
+
+
+def test_stopword_anti_join_path_matches_literal_path(spark, root):
+    from entrisk.sources.tables import read_table
+
+    base = read_table(spark, root, "base_info")
+    stops = read_table(spark, root, "stop_words")
+    literal = {r["id"]: r["tokens"] for r in tx.clean_scope_tokens(base, stops).collect()}
+    joined = {r["id"]: r["tokens"] for r in tx.clean_scope_tokens(base, stops, max_literal=0).collect()}
+    assert tx.stopword_list(stops, 0) is None
+    assert joined == literal

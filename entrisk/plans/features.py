@@ -18,7 +18,6 @@ from entrisk.functions.text import MISSING_TEXT, char_length, item_count, prefix
 from entrisk.operators import encode
 from entrisk.plans import children as ch
 from entrisk.plans import company as co
-from entrisk.plans.profile import null_profile_of, sparse_columns
 from entrisk.sources.tables import Tables, stored_order
 
 # Raw company measures and flags that may enter the six-table matrix as they are;
@@ -80,14 +79,26 @@ LEFT JOIN c ON spine.id = c.id LEFT JOIN a ON spine.id = a.id
 ASSEMBLE_CHILD_BLOCKS_SQL = _assemble_sql()
 
 
-def kept_raw_columns(base: DataFrame, ratio: float = 0.01) -> list[str]:
-    """RAW_NUMERIC without the columns whose missing share is at least 1 - ratio.
+def table_facts(base: DataFrame, ratio: float = 0.01):
+    """(latest parsed opfrom, RAW_NUMERIC without its almost-empty columns).
 
-    One aggregate over the table; the profile row is as wide as the schema.
+    One aggregate row over the table: the latest start and, per raw column,
+    its NULL count; a column whose missing share is at least 1 - ratio is left
+    out, as the sparse-column drop does.
     """
-    profile = null_profile_of(base.select(*RAW_NUMERIC), "base_info")
-    sparse = {r["column_name"] for r in sparse_columns(profile, ratio).collect()}
-    return [c for c in RAW_NUMERIC if c not in sparse]
+    row = base.agg(
+        F.max(parse_datetime("opfrom")).alias("_latest"),
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in RAW_NUMERIC],
+    ).first()
+    rows = row["_rows"]
+    kept = [c for c in RAW_NUMERIC if not rows or row[c] / rows < 1.0 - ratio - 1e-12]
+    return row["_latest"], kept
+
+
+def kept_raw_columns(base: DataFrame, ratio: float = 0.01) -> list[str]:
+    """RAW_NUMERIC without the columns whose missing share is at least 1 - ratio."""
+    return table_facts(base, ratio)[1]
 
 
 def company_matrix(base: DataFrame, min_count: int = 10, raw: list[str] | None = None) -> DataFrame:
@@ -98,12 +109,12 @@ def company_matrix(base: DataFrame, min_count: int = 10, raw: list[str] | None =
     appearance of their collapsed values.
     """
     start, end = parse_datetime("opfrom"), parse_datetime("opto")
-    latest = co.latest_start(base)
+    latest, kept = table_facts(base)
     to_latest = floor_days(start, F.lit(latest).cast("timestamp_ntz")) if latest is not None else F.lit(None).cast("long")
     derived = base.select(
         "id", "_file", "_row",
         *[c for c in co.COUNTED if c not in ("opscope_len", "oploc_len")],
-        *(raw if raw is not None else kept_raw_columns(base)),
+        *(raw if raw is not None else kept),
         char_length("opscope", MISSING_TEXT).alias("opscope_len"),
         char_length("oploc", MISSING_TEXT).alias("oploc_len"),
         char_length("dom", MISSING_TEXT).alias("dom_len"),

@@ -73,3 +73,16 @@ def test_ingest_reads_delivered_csv(spark, root, scratch_dir):
     from_csv = ig.ingest(spark, src, f"{scratch_dir}/typed", fmt="csv").toPandas().set_index("table_name")
     from_parquet = ig.ingest(spark, root, f"{scratch_dir}/typed2").toPandas().set_index("table_name")
     assert from_csv.equals(from_parquet)
+
+
+def test_matrix_raw_columns_follow_the_sparse_drop(spark, root):
+    from entrisk.plans import profile
+
+    latest, kept = fe.table_facts(Tables(spark, root)("base_info"))
+    dropped = {
+        r["column_name"]
+        for r in profile.drop_sparse_columns(spark, root).where(F.col("table_name") == "base_info").collect()
+    }
+    assert latest is not None
+    assert set(kept) == set(fe.RAW_NUMERIC) - dropped
+    assert "ptbusscope" not in kept and "regcap" in kept

@@ -87,3 +87,40 @@ def test_stopword_anti_join_path_matches_literal_path(spark, root):
     joined = {r["id"]: r["tokens"] for r in tx.clean_scope_tokens(base, stops, max_literal=0).collect()}
     assert tx.stopword_list(stops, 0) is None
     assert joined == literal
+
+
+def test_change_code_pieces_keep_order_and_all_codes(spark):
+    # Made-up change rows: one company with seven changes, one arriving late, one NULL code.
+    rows = [("h", 10, None, None, 20200101000000 + i, "f", i) for i in range(6)]
+    rows.append(("h", 99, None, None, 20190101000000, "f", 6))
+    rows.append(("h", None, None, None, 20210101000000, "f", 7))
+    rows.append(("q", 7, None, None, 20200101000000, "f", 8))
+    df = spark.createDataFrame(rows, "id string, bgxmdm long, bgq string, bgh string, bgrq long, _file string, _row long")
+    got = tx.change_code_sequences(df, chunk=3).orderBy("id", "piece").collect()
+    h = [t for r in got if r["id"] == "h" for t in r["tokens"]]
+    assert h == ["99", "10", "10", "10", "10", "10", "10"]
+    assert max(len(r["tokens"]) for r in got) <= 3
+    assert [r["tokens"] for r in got if r["id"] == "q"] == [["7"]]
+
+
+def test_change_code_embedding_is_mean_over_all_codes(spark, root):
+    import numpy as np
+
+    from entrisk.ml.embedding import fit_embedding
+    from entrisk.sources.tables import read_table
+
+    change = read_table(spark, root, "change_info", stored_order=True)
+    pieces = tx.change_code_sequences(change, chunk=50).persist()
+    model = fit_embedding(pieces, "tokens", 5, epochs=2, max_sentence=50)
+    got = tx.piece_weighted_means(model, pieces, 5, "w").toPandas().set_index("id")
+    vectors = {r["word"]: np.array(r["vector"].toArray()) for r in model.getVectors().collect()}
+    codes = change.where("bgxmdm IS NOT NULL").select("id", "bgxmdm").toPandas()
+    assert len(got) == codes["id"].nunique()
+    groups = dict(list(codes.groupby("id")))
+    hot = codes["id"].value_counts().index[0]
+    assert len(groups[hot]) > 50
+    for cid in [hot, *list(groups)[:200]]:
+        grp = groups[cid]
+        want = np.mean([vectors[str(c)] for c in grp["bgxmdm"]], axis=0)
+        assert np.allclose(got.loc[cid].to_numpy(), want, atol=1e-5), cid
+    assert tx.change_code_embedding(spark, root).count() == len(got)

@@ -124,3 +124,13 @@ def test_change_code_embedding_is_mean_over_all_codes(spark, root):
         want = np.mean([vectors[str(c)] for c in grp["bgxmdm"]], axis=0)
         assert np.allclose(got.loc[cid].to_numpy(), want, atol=1e-5), cid
     assert tx.change_code_embedding(spark, root).count() == len(got)
+
+
+def test_report_sequences_in_year_then_stored_order(spark):
+    # Made-up reports: the 2019 report is stored before the 2018 one.
+    cols = ", ".join(f"{c} double" for c in tx.REPORT_CODES)
+    rows = [("a", 2019, 2.0, None, None, None, None, None, "f", 0), ("a", 2018, 1.0, None, None, None, None, None, "f", 1)]
+    df = spark.createDataFrame(rows, f"id string, ANCHEYEAR int, {cols}, _file string, _row long")
+    got = [t for r in tx.report_sequences(df, chunk=4).orderBy("piece").collect() for t in r["tokens"]]
+    assert got[0] == "STATE=1.0" and got[6] == "STATE=2.0" and len(got) == 12
+    assert got[1] == "EMPNUMSIGN=nan"

@@ -179,6 +179,16 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_bits: int =
     )
 
 
+def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``documents``, all columns, without near-duplicates: the smallest doc_id of each group stays.
+
+    Of rows with one doc_id a single one stays. Rows without doc_id all stay, as nothing tells them apart.
+    """
+    first = simhash_groups(documents, shingle_words, max_bits).where("doc_id = component_id").select("doc_id")
+    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(documents.where("doc_id is null"))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, at most two differing bits."""
     return simhash_groups(spark.read.parquet(f"{folder}/documents.parquet"))

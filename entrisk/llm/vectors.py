@@ -28,7 +28,7 @@ DIRECTIONS, IN_WINDOW, RECALL = 16, 0.95, 0.99
 #: Vectors that a task compares at once; labels with more are dealt into cells.
 GROUP_ROWS = 20_000
 #: Width of a cell in standard deviations of threshold pairs' differences; wide cells keep pairs together.
-CELL_WIDTH = 8.0
+CELL_WIDTH = 4.0
 
 
 def least_collisions(directions: int = DIRECTIONS, inside: float = IN_WINDOW, recall: float = RECALL) -> int:
@@ -86,21 +86,21 @@ def _compare(frame: pd.DataFrame, cosine: float) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[found], "links": links[found], "lowest": lowest[found]})
 
 
-def deals(rows: int, size: int) -> tuple[int, int]:
+def deals(rows: int) -> tuple[int, int]:
     """How many coarse projections name a cell, and how many times all vectors are dealt anew.
 
-    A cell of one projection parts about half of all pairs, so their number
+    Cells of one projection hold about a third of all pairs together, so their number
     grows with the logarithm of the rows; the deals make up for the close pairs
     that a boundary parts.
     """
-    axes = max(0, math.ceil(math.log2(max(rows, 1) / GROUP_ROWS)))
+    axes = max(0, math.ceil(math.log(max(rows, 1) / GROUP_ROWS, 3)))
     together = (1 - math.sqrt(2 / math.pi) / CELL_WIDTH) ** axes
     return axes, 1 if not axes else math.ceil(math.log(1 - RECALL) / math.log(1 - together))
 
 
 def _with_cells(distinct: DataFrame, rows: int, size: int, cosine: float) -> DataFrame:
     """Adds ``cells``: the number of the vector's cell in each deal."""
-    axes, repeats = deals(rows, size)
+    axes, repeats = deals(rows)
     if not axes:
         return distinct.withColumn("cells", F.array(F.lit(0).cast("long")))
     random = np.random.default_rng(9)

@@ -35,7 +35,7 @@ def test_links_equal_all_pairs(spark, monkeypatch, group_rows):
 
 def test_window_count_is_calibrated():
     assert m.least_collisions(16, 0.95, 0.99) == 13
-    assert m.vector_groups is not None and m.deals(10, 64) == (0, 1) and m.deals(10**9, 64)[0] == 16
+    assert m.deals(10) == (0, 1) and m.deals(10**9)[0] == 10
 
 
 def test_empty_table(spark):

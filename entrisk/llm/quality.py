@@ -32,10 +32,10 @@ KEEP_FROM = 0.3
 
 
 class WordRows(dict):
-    """Word to table row, remembered for at most a million words."""
+    """Word to table row, remembered for at most 300,000 words."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         self[word] = row = zlib.crc32(word.encode()) % ROWS
         return row

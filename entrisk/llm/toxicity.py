@@ -142,14 +142,14 @@ class TokenRows(dict):
 
 
 class TokenWeights(dict):
-    """Token to the weight of its heaviest feature, remembered for at most a million tokens."""
+    """Token to the weight of its heaviest feature, remembered for at most 300,000 tokens."""
 
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.model = model
 
     def __missing__(self, token: str) -> float:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         self[token] = weight = max((self.model.weights[x] for x in self.model.restorer.features(token)), default=0.0)
         return weight

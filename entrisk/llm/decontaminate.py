@@ -141,6 +141,8 @@ class Items:
                     spans.append([low, high])
             for low, high in spans:
                 around = words[low:high]
+                if np.isin(around, item).sum() < LEAK_FROM * len(item):  # too few equal words for any alignment
+                    continue
                 key = (number, around.tobytes())
                 if key not in self.seen:
                     if len(self.seen) > 20_000:

@@ -90,7 +90,7 @@ def config_ensemble(
                 "id", F.lit(None).cast("int").alias("label"), F.lit(None).cast("int").alias("fold"), "score"
             )
             rows = held.withColumn("part", F.lit("oof")).unionByName(scored.withColumn("part", F.lit("test")))
-            rows.coalesce(1).write.mode("overwrite").parquet(f"{out}/config={ci}/model_fold={f}")
+            rows.write.mode("overwrite").parquet(f"{out}/config={ci}/model_fold={f}")
             return ci, f
         return run
 

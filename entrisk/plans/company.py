@@ -190,8 +190,8 @@ FROM base_info
 
 
 def latest_start(base: DataFrame):
-    """The latest parsed ``opfrom`` of the table: one scalar, brought to the driver."""
-    return base.agg(F.max(parse_datetime("opfrom")).alias("m")).first()["m"]
+    """The latest parsed ``opfrom`` of the table as text, which no time zone of the calling process can shift."""
+    return base.agg(F.max(parse_datetime("opfrom")).cast("string").alias("m")).first()["m"]
 
 
 def operating_days(base: DataFrame) -> DataFrame:

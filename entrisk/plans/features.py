@@ -80,14 +80,14 @@ ASSEMBLE_CHILD_BLOCKS_SQL = _assemble_sql()
 
 
 def table_facts(base: DataFrame, ratio: float = 0.01):
-    """(latest parsed opfrom, RAW_NUMERIC without its almost-empty columns).
+    """(latest parsed opfrom as text, RAW_NUMERIC without its almost-empty columns).
 
     One aggregate row over the table: the latest start and, per raw column,
     its NULL count; a column whose missing share is at least 1 - ratio is left
     out, as the sparse-column drop does.
     """
     row = base.agg(
-        F.max(parse_datetime("opfrom")).alias("_latest"),
+        F.max(parse_datetime("opfrom")).cast("string").alias("_latest"),
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in RAW_NUMERIC],
     ).first()

@@ -190,13 +190,17 @@ def fold_importance_table(spark: SparkSession, root: str, params: boost.BoostPar
     labelled = base.join(t("entprise_info").select("id", "label"), "id")
     folds = fo.ordered_stratified_folds(labelled, ["_file", "_row"], k=5)
     train, test = cv.prepare(matrix, folds, spec)
-    result = cv.cross_validate(train, test, params, spec)
+    # Two deep fits at a time fit into memory; the few result rows are read before the tables are released.
+    result = cv.cross_validate(train, test, params, spec, parallelism=2)
+    fold_f1 = spark.createDataFrame(result.fold_f1.collect(), result.fold_f1.schema)
+    for held in (train, test, matrix):
+        held.unpersist()
     rows = []
     for f, model in enumerate(result.models):
         weights = model.featureImportances.toArray()
         rows += [(name, f, float(weights[i])) for i, name in enumerate(spec.columns)]
     table = spark.createDataFrame(rows, "feature string, fold int, importance double")
-    return table, result.fold_f1
+    return table, fold_f1
 
 
 def fold_importances(spark: SparkSession, root: str) -> DataFrame:

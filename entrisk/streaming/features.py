@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from entrisk.functions.dates import age_days, packed_year, parse_date
 from entrisk.plans.children import NEWS_AS_OF, SENTIMENTS
 from entrisk.sources.checkpoint import scratch_path
-from entrisk.sources.tables import SCHEMAS, nan_to_null
+from entrisk.sources.tables import SCHEMAS, nan_to_null, table_path
 
+# Stored files that one micro-batch takes, so that the current table is not rewritten for each.
+FILES_PER_BATCH = 1000
 CHANGE_FIELDS = ("bgxmdm", "bgq", "bgh", "bgrq")
 
 
@@ -31,6 +33,14 @@ def _stream(spark: SparkSession, source: str, name: str, files_per_batch: int, g
     return nan_to_null(reader.parquet(source))
 
 
+def _stored_files(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """Where a table's files lie: in a folder of its own, or as one file among other tables."""
+    path = table_path(root, name)
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    alone = len(files) == 1 and files[0].endswith(f"/{name}.parquet")
+    return {"source": root, "glob": f"{name}.parquet"} if alone else {"source": path}
+
+
 def change_items(rows: DataFrame) -> DataFrame:
     """(id, field, value, n): one counting item per row with a change type,
     plus one deduplicated item per distinct non-NULL field value."""
@@ -120,12 +130,16 @@ def _finish(spark: SparkSession, query, out: str) -> DataFrame:
 def change_features_stream(spark: SparkSession, root: str) -> DataFrame:
     """change_info streamed in stored order to completion; the current per-company table."""
     work = scratch_path(spark, "change-stream")
-    query = stream_change_features(spark, root, f"{work}/out", f"{work}/checkpoint", glob="change_info.parquet")
+    query = stream_change_features(
+        spark, out=f"{work}/out", checkpoint=f"{work}/checkpoint", files_per_batch=FILES_PER_BATCH, **_stored_files(spark, root, "change_info")
+    )
     return _finish(spark, query, f"{work}/out")
 
 
 def news_features_stream(spark: SparkSession, root: str) -> DataFrame:
     """news_info streamed in stored order to completion; the current per-company table."""
     work = scratch_path(spark, "news-stream")
-    query = stream_news_features(spark, root, f"{work}/out", f"{work}/checkpoint", glob="news_info.parquet")
+    query = stream_news_features(
+        spark, out=f"{work}/out", checkpoint=f"{work}/checkpoint", files_per_batch=FILES_PER_BATCH, **_stored_files(spark, root, "news_info")
+    )
     return _finish(spark, query, f"{work}/out")

@@ -48,3 +48,19 @@ def test_write_without_sparse_columns(spark, root, scratch_dir):
     back = spark.read.parquet(f"{scratch_dir}/base_info.parquet")
     assert not set(dropped["base_info"]) & set(back.columns)
     assert back.count() == spark.read.parquet(f"{root}/base_info.parquet").count()
+
+
+def test_days_to_latest_start_ignore_the_process_time_zone(spark, root, monkeypatch):
+    import time
+
+    from entrisk.plans import company
+
+    expected = {tuple(r) for r in company.operating_period_days(spark, root).collect()}
+    monkeypatch.setenv("TZ", "Asia/Shanghai")
+    time.tzset()
+    try:
+        got = {tuple(r) for r in company.operating_period_days(spark, root).collect()}
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert got == expected and min(r[2] for r in got if r[2] is not None) == 0

@@ -59,3 +59,12 @@ def test_registered_streams_equal_batch(spark, root):
     c = sf.news_features_stream(spark, root).toPandas()
     d = ch.news_features(spark, root).toPandas()
     assert_frames_equal(c[list(d.columns)], d, ["id"], rel=1e-9, abs_=1e-9)
+
+
+def test_registered_streams_read_tables_of_several_files(spark, root, scratch_dir):
+    for name in ("change_info", "news_info"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    a = sf.change_features_stream(spark, scratch_dir).toPandas()
+    b = ch.change_features(spark, root).toPandas()
+    assert_frames_equal(a[list(b.columns)], b, ["id"])
+    assert sf.news_features_stream(spark, scratch_dir).count() == ch.news_features(spark, root).count()

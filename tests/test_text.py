@@ -78,15 +78,21 @@ def test_embedding_average_equals_mean_of_word_vectors(spark):
     assert np.allclose(got["c"], 0.0)
 
 
-def test_stopword_anti_join_path_matches_literal_path(spark, root):
+def test_real_scopes_hold_no_stopword_after_cleaning(spark, root):
     from entrisk.sources.tables import read_table
 
-    base = read_table(spark, root, "base_info")
-    stops = read_table(spark, root, "stop_words")
-    literal = {r["id"]: r["tokens"] for r in tx.clean_scope_tokens(base, stops).collect()}
-    joined = {r["id"]: r["tokens"] for r in tx.clean_scope_tokens(base, stops, max_literal=0).collect()}
-    assert tx.stopword_list(stops, 0) is None
-    assert joined == literal
+    stops = {w for r in read_table(spark, root, "stop_words").collect() if (w := r["stopword"].strip())}
+    tokens = [t for r in tx.clean_tokens(spark, root).collect() for t in r["tokens"]]
+    assert len(tokens) > 5000
+    assert not [t for t in tokens if any(w in t for w in stops if not w.isascii())]
+
+
+def test_stopwords_part_phrases(spark):
+    # Made-up scope and stop words for the test.
+    base = spark.createDataFrame([("a", "木材的加工和销售、a b ab")], "id string, opscope string")
+    stops = spark.createDataFrame([("的",), ("和",), ("a",)], "stopword string")
+    assert tx.clean_scope_tokens(base, stops).first()["tokens"] == ["木材", "加工", "销售", "b", "ab"]
+    assert tx.clean_scope_tokens(base, stops.limit(0)).first()["tokens"] == ["木材的加工和销售", "a", "b", "ab"]
 
 
 def test_change_code_pieces_keep_order_and_all_codes(spark):

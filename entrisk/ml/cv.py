@@ -1,9 +1,4 @@
-"""Fold cross-validation, out-of-fold scores and ensembles of fold models.
-
-Each fold model trains on the other folds of one persisted vector table; the
-fit loop is driver-side orchestration of distributed MLlib jobs, and fits of
-different folds or configurations run concurrently.
-"""
+"""Fold cross-validation of one or many configurations on the same folds."""
 
 from __future__ import annotations
 
@@ -15,100 +10,39 @@ from pyspark.sql import functions as F
 
 from entrisk.ml import boost
 from entrisk.operators import metrics as me
-from entrisk.sources.checkpoint import scratch_path
+from entrisk.sources.checkpoint import stored
 
 
 @dataclass
 class CVResult:
-    oof: DataFrame       # id, label, fold, oof_score
-    test: DataFrame      # id, score (mean over the fold models)
-    fold_f1: DataFrame   # fold, tp, fp, fn, f1
-    models: list
-
-
-def prepare(
-    matrix: DataFrame, folds: DataFrame, spec: boost.FeatureSpec, test_role: str = "test"
-) -> tuple[DataFrame, DataFrame]:
-    """Persisted (id, label, fold, features) for labelled rows and (id, features) to score."""
-    labelled = matrix.where(F.col("label").isNotNull()).drop("fold").join(folds.select("id", "fold"), "id")
-    train = boost.sized(boost.assemble(labelled, spec, keep=("id", "label", "fold")))
-    test = boost.sized(boost.assemble(matrix.where(F.col("role") == test_role), spec, keep=("id",)))
-    return train, test
+    oof: DataFrame       # id, label, fold, config, oof_score: by the fold model that never saw the row
+    test: DataFrame      # id, score: mean over all fold models, so a repeated configuration weighs double
+    fold_f1: DataFrame   # config, fold, tp, fp, fn, f1
+    fitted: boost.Fitted
 
 
 def cross_validate(
-    train: DataFrame,
+    labelled: DataFrame,
     test: DataFrame,
-    params: boost.BoostParams,
-    spec: boost.FeatureSpec,
+    columns: Sequence[str],
+    configs: Sequence[boost.TreeParams],
+    categorical: Sequence[str] = (),
     n_folds: int = 5,
-    parallelism: int = 5,
     cut: float = 0.5,
 ) -> CVResult:
-    def job(f):
-        return lambda: boost.fit(train.where(F.col("fold") != f), params, spec)
-
-    models = boost.fit_many([job(f) for f in range(n_folds)], parallelism)
-    held_out, tests = [], []
-    for f, model in enumerate(models):
-        held_out.append(
-            boost.positive_probability(model, train.where(F.col("fold") == f), keep=("id", "label", "fold"))
-        )
-        tests.append(boost.positive_probability(model, test).withColumn("fold", F.lit(f)))
-    oof = union_all(held_out).withColumnRenamed("score", "oof_score")
-    test_scores = union_all(tests).groupBy("id").agg(F.avg("score").alias("score"))
-    fold_f1 = me.binary_f1(oof.withColumn("pred", me.threshold("oof_score", cut)), ["fold"])
-    return CVResult(oof, test_scores, fold_f1, models)
-
-
-def config_ensemble(
-    train: DataFrame,
-    test: DataFrame,
-    configs: Sequence[boost.BoostParams],
-    spec: boost.FeatureSpec,
-    n_folds: int = 5,
-    parallelism: int = 8,
-    cut: float = 0.5,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every configuration cross-validated on the same folds.
+    """``labelled`` holds ``id``, ``label``, ``fold`` and the features; ``test`` holds ``id`` and the features.
 
-    Each fit writes its held-out and test probabilities to its own partition
-    of a table in the checkpoint folder, so the ensemble reads one flat table
-    (no plan with a hundred branches) and a lost executor never forces a refit.
-    Returns the test score (mean over folds, then over configurations, so a
-    repeated configuration weighs double), the per-configuration fold F1 and
-    the out-of-fold scores averaged over configurations.
+    The scores are stored in the checkpoint folder, so no fit or scoring is repeated.
     """
-    spark = train.sparkSession
-    out = scratch_path(spark, "fold-predictions")
-
-    def job(ci: int, params: boost.BoostParams, f: int):
-        def run():
-            model = boost.fit(train.where(F.col("fold") != f), params, spec)
-            held = boost.positive_probability(model, train.where(F.col("fold") == f), keep=("id", "label", "fold"))
-            scored = boost.positive_probability(model, test).select(
-                "id", F.lit(None).cast("int").alias("label"), F.lit(None).cast("int").alias("fold"), "score"
-            )
-            rows = held.withColumn("part", F.lit("oof")).unionByName(scored.withColumn("part", F.lit("test")))
-            rows.write.mode("overwrite").parquet(f"{out}/config={ci}/model_fold={f}")
-            return ci, f
-        return run
-
-    boost.fit_many(
-        [job(ci, p, f) for ci, p in enumerate(configs) for f in range(n_folds)], parallelism
+    fits = [boost.Fit(p, "fold", f) for p in configs for f in range(n_folds)]
+    fitted = boost.fit_all(labelled, columns, fits, categorical)
+    held_out = boost.score_all(fitted, labelled, ["id", "label", "fold"])
+    own = F.transform(
+        F.sequence(F.lit(0), F.lit(len(configs) - 1)), lambda c: F.get("scores", c * n_folds + F.col("fold"))
     )
-    preds = spark.read.parquet(out)
-    tests = preds.where(F.col("part") == "test")
-    per_config = tests.groupBy("id", "config").agg(F.avg("score").alias("score"))
-    test_scores = per_config.groupBy("id").agg(F.avg("score").alias("score"))
-    oof = preds.where(F.col("part") == "oof")
-    fold_f1 = me.binary_f1(oof.withColumn("pred", me.threshold("score", cut)), ["config", "fold"])
-    oof_mean = oof.groupBy("id", "label", "fold").agg(F.avg("score").alias("oof_score"))
-    return test_scores, fold_f1, oof_mean
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    oof = stored(
+        held_out.select("id", "label", "fold", F.posexplode(own).alias("config", "oof_score")), "held-out-scores"
+    )
+    scored = stored(boost.score_all(fitted, test).select("id", boost.mean_score().alias("score")), "scores")
+    fold_f1 = me.binary_f1(oof.withColumn("pred", me.threshold("oof_score", cut)), ["config", "fold"])
+    return CVResult(oof, scored, fold_f1, fitted)

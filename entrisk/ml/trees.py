@@ -1,0 +1,224 @@
+"""Gradient-boosted trees grown leaf by leaf on binned NumPy arrays.
+
+One fit works on a bounded table inside one Spark task; ``entrisk.ml.boost``
+runs many fits side by side. Numbers are cut into at most 63 bins with a bin
+of their own for missing values, which sorts first. Categories are ordered by
+their smoothed mean label in the fit's own training rows; those with too few
+rows share the first bin.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+BINS = 64
+#: Category codes are taken modulo this number, so open-ended codes keep a table of fixed size.
+CATEGORIES = 4096
+MIN_CATEGORY_ROWS = 100
+CATEGORY_SMOOTHING = 10.0
+
+
+@dataclass(frozen=True)
+class TreeParams:
+    learning_rate: float = 0.1
+    max_depth: int = 6
+    min_child_samples: int = 20
+    n_estimators: int = 100
+    num_leaves: int = 31
+    random_state: int = 2020
+    early_stopping_rounds: int = 100
+    l2: float = 1.0
+    row_share: float = 1.0
+    feature_share: float = 1.0
+
+
+@dataclass
+class Binning:
+    """How raw columns become bins: ``edges`` for numbers, ``order`` (a bin per category) for categories."""
+
+    edges: list[np.ndarray | None]
+    order: list[np.ndarray | None]
+
+    def apply(self, x: np.ndarray) -> np.ndarray:
+        out = np.zeros(x.shape, dtype=np.uint8)
+        for j, (edges, order) in enumerate(zip(self.edges, self.order)):
+            if order is not None:
+                out[:, j] = order[category(x[:, j])]
+            else:
+                known = ~np.isnan(x[:, j])
+                out[known, j] = 1 + np.searchsorted(edges, x[known, j], side="left")
+        return out
+
+
+@dataclass
+class Model:
+    """Trees as (tree, node) arrays; a leaf is its own child."""
+
+    binning: Binning
+    start: float
+    feature: np.ndarray
+    cut: np.ndarray
+    children: np.ndarray
+    value: np.ndarray
+    depth: int
+    importance: np.ndarray
+
+    def probability(self, x: np.ndarray, rows: int = 4096) -> np.ndarray:
+        out = np.empty(len(x))
+        trees = np.arange(len(self.feature))
+        for at in range(0, len(x), rows):
+            bins = self.binning.apply(x[at : at + rows])
+            line = np.arange(len(bins))[:, None]
+            node = np.zeros((len(bins), len(trees)), dtype=np.int32)
+            for _ in range(self.depth):
+                right = bins[line, self.feature[trees, node]] > self.cut[trees, node]
+                node = self.children[trees, node, right.astype(np.int8)]
+            out[at : at + rows] = self.start + self.value[trees, node].sum(axis=1)
+        return sigmoid(out)
+
+
+def sigmoid(margin: np.ndarray) -> np.ndarray:
+    return 1.0 / (1.0 + np.exp(-np.clip(margin, -30, 30)))
+
+
+def category(codes: np.ndarray) -> np.ndarray:
+    """Table position of each code; missing ones are 0."""
+    known = ~np.isnan(codes)
+    out = np.zeros(len(codes), dtype=np.int64)
+    out[known] = 1 + codes[known].astype(np.int64) % (CATEGORIES - 1)
+    return out
+
+
+def learn_binning(x: np.ndarray, y: np.ndarray, categorical: np.ndarray) -> Binning:
+    """Bin edges at quantiles; category order by smoothed mean label."""
+    edges, orders = [], []
+    for j in range(x.shape[1]):
+        if categorical[j]:
+            at = category(x[:, j])
+            rows = np.bincount(at, minlength=CATEGORIES)
+            hits = np.bincount(at, y, minlength=CATEGORIES)
+            mean = (hits + CATEGORY_SMOOTHING * y.mean()) / (rows + CATEGORY_SMOOTHING)
+            common = np.flatnonzero(rows >= MIN_CATEGORY_ROWS)
+            ranked = common[np.argsort(mean[common], kind="stable")]
+            order = np.zeros(CATEGORIES, dtype=np.uint8)
+            order[ranked] = 1 + np.arange(len(ranked)) * (BINS - 1) // max(len(ranked), BINS - 1)
+            edges.append(None)
+            orders.append(order)
+        else:
+            values = x[~np.isnan(x[:, j]), j]
+            cuts = np.quantile(values, np.linspace(0, 1, BINS - 1)[1:-1], method="lower") if len(values) else values
+            edges.append(np.unique(cuts))
+            orders.append(None)
+    return Binning(edges, orders)
+
+
+class _Grower:
+    """Grows one tree at a time on fixed bins."""
+
+    def __init__(self, bins: np.ndarray, params: TreeParams):
+        self.bins, self.params = bins, params
+        self.width = bins.shape[1]
+        self.cells = bins.astype(np.int32) + np.arange(self.width, dtype=np.int32) * BINS
+
+    def sums(self, rows: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> np.ndarray:
+        cells, size = self.cells[rows].ravel(), self.width * BINS
+        parts = [np.bincount(cells, np.repeat(v[rows], self.width), size) for v in (slope, bend)]
+        return np.stack([*parts, np.bincount(cells, minlength=size)]).reshape(3, self.width, BINS)
+
+    def best_cut(self, sums: np.ndarray, usable: np.ndarray) -> tuple[float, int, int]:
+        left = sums.cumsum(axis=2)
+        total = left[:, :1, -1:]
+        right = total - left
+        l2, least = self.params.l2, self.params.min_child_samples
+        gain = left[0] ** 2 / (left[1] + l2 + 1e-9) + right[0] ** 2 / (right[1] + l2 + 1e-9)
+        gain -= total[0] ** 2 / (total[1] + l2 + 1e-9)
+        allowed = (left[2] >= least) & (right[2] >= least) & (left[1] > 1e-3) & (right[1] > 1e-3) & usable[:, None]
+        gain = np.where(allowed, gain, 0.0)
+        at = int(gain.argmax())
+        return float(gain.flat[at]), at // BINS, at % BINS
+
+    def grow(self, rows: np.ndarray, slope: np.ndarray, bend: np.ndarray, usable: np.ndarray) -> dict[str, np.ndarray]:
+        size = 2 * self.params.num_leaves - 1
+        tree = {
+            "feature": np.zeros(size, np.int32), "cut": np.zeros(size, np.uint8), "gain": np.zeros(size),
+            "children": np.repeat(np.arange(size, dtype=np.int32)[:, None], 2, axis=1), "value": np.zeros(size),
+        }
+        open_leaves: dict[int, tuple] = {}
+
+        def add(node: int, rows: np.ndarray, sums: np.ndarray, depth: int) -> None:
+            slopes, bends = sums[0, 0].sum(), sums[1, 0].sum()
+            tree["value"][node] = -self.params.learning_rate * slopes / (bends + self.params.l2 + 1e-9)
+            if depth < self.params.max_depth:
+                open_leaves[node] = (*self.best_cut(sums, usable), rows, sums, depth)
+
+        add(0, rows, self.sums(rows, slope, bend), 0)
+        used = 1
+        while used < size and open_leaves:
+            node = max(open_leaves, key=lambda n: open_leaves[n][0])
+            gain, feature, cut, rows, sums, depth = open_leaves.pop(node)
+            if gain <= 1e-9:
+                break
+            right = self.bins[rows, feature] > cut
+            parts = rows[~right], rows[right]
+            small = int(len(parts[1]) < len(parts[0]))
+            of_small = self.sums(parts[small], slope, bend)
+            tree["feature"][node], tree["cut"][node], tree["gain"][node] = feature, cut, gain
+            tree["children"][node] = used, used + 1
+            for side in (0, 1):
+                add(used + side, parts[side], of_small if side == small else sums - of_small, depth + 1)
+            used += 2
+        return tree
+
+
+def _tree_values(tree: dict[str, np.ndarray], bins: np.ndarray, depth: int) -> np.ndarray:
+    node, line = np.zeros(len(bins), dtype=np.int32), np.arange(len(bins))
+    for _ in range(depth):
+        right = bins[line, tree["feature"][node]] > tree["cut"][node]
+        node = tree["children"][node, right.astype(np.int8)]
+    return tree["value"][node]
+
+
+def fit(
+    x: np.ndarray, y: np.ndarray, weight: np.ndarray, check: np.ndarray, categorical: np.ndarray, params: TreeParams
+) -> Model:
+    """Boosted trees on log loss.
+
+    Rows marked in ``check`` are left out of training; the model keeps the
+    trees up to the lowest log loss on them, and stops after
+    ``early_stopping_rounds`` trees without a lower one. Without such rows, or
+    with one class only among them, all ``n_estimators`` trees are kept.
+    """
+    learn = ~check
+    binning = learn_binning(x[learn], y[learn], categorical)
+    bins = binning.apply(x)
+    stops = check.any() and 0 < y[check].mean() < 1
+    share = np.clip(np.average(y[learn], weights=weight[learn]), 1e-6, 1 - 1e-6)
+    start = float(np.log(share / (1 - share)))
+    margin = np.full(len(y), start)
+    grower, rng = _Grower(bins, params), np.random.default_rng(params.random_state)
+    rows, width = np.flatnonzero(learn), x.shape[1]
+    trees, best, kept = [], np.inf, 0
+    for _ in range(params.n_estimators):
+        p = sigmoid(margin)
+        taken = rows if params.row_share >= 1 else rows[rng.random(len(rows)) < params.row_share]
+        usable = np.ones(width, bool)
+        if params.feature_share < 1:
+            usable[rng.permutation(width)[max(1, round(width * params.feature_share)) :]] = False
+        tree = grower.grow(taken, weight * (p - y), weight * p * (1 - p), usable)
+        trees.append(tree)
+        margin += _tree_values(tree, bins, params.max_depth)
+        if stops:
+            loss = float(np.average(np.logaddexp(0, np.where(y[check] == 1, -1, 1) * margin[check]), weights=weight[check]))
+            if loss < best:
+                best, kept = loss, len(trees)
+            elif len(trees) - kept >= params.early_stopping_rounds:
+                break
+    trees = trees[: kept if stops else len(trees)] or trees[:1]
+    parts = {k: np.stack([t[k] for t in trees]) for k in trees[0]}
+    gain = np.bincount(parts["feature"].ravel(), parts["gain"].ravel(), width)
+    importance = gain / gain.sum() if gain.sum() > 0 else np.full(width, 1.0 / width)
+    return Model(
+        binning, start, parts["feature"], parts["cut"], parts["children"], parts["value"], params.max_depth, importance
+    )

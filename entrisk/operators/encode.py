@@ -1,9 +1,10 @@
 """Category encoders, each fitted as a mapping table and applied by a join.
 
-No dictionary is pulled to the driver. Mapping tables are small when the
-category is small, and adaptive execution then turns the join into a broadcast
-from the measured size; a large mapping (addresses, say) stays a shuffle join
-whose hot keys the skew-join rule splits.
+No dictionary is pulled to the driver. A fitted mapping is stored once in the
+checkpoint folder, one folder per column: the input is scanned once to fit and
+once to encode, and the size of a column's files decides between a broadcast
+join (small categories) and a shuffle join whose hot keys the skew-join rule
+splits (addresses, say).
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entrisk.operators.rank import global_rank
+from entrisk.sources.checkpoint import stored
 
 
 def count_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_COUNT") -> DataFrame:
@@ -21,7 +23,7 @@ def count_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_COUNT") ->
 
     All columns are counted in one unpivoted aggregate, then joined per column.
     """
-    profile = category_profile(df, cols)
+    profile = stored(category_profile(df, cols), "category-counts", by="_name")
     out = df
     for c in cols:
         m = profile.where(F.col("_name") == c).select(F.col("_value").alias("_k"), F.col("_n").alias(c + suffix))
@@ -29,27 +31,6 @@ def count_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_COUNT") ->
     return out
 
 
-def collapse_rare(
-    df: DataFrame, cols: Sequence[str], min_count: int = 10, sentinel: object = -1
-) -> DataFrame:
-    """Replace values held by fewer than ``min_count`` rows with ``sentinel``.
-
-    Text columns get the sentinel as text; NULL stays NULL. Counts of all
-    columns come from one unpivoted aggregate.
-    """
-    profile = category_profile(df, cols)
-    out = df
-    types = dict(df.dtypes)
-    for c in cols:
-        m = profile.where(F.col("_name") == c).select(F.col("_value").alias("_k"), F.col("_n").alias("_rare_n"))
-        out = out.join(m, F.col(c).cast("string") == m["_k"], "left").drop("_k")
-        fill = F.lit(str(sentinel)) if types[c] == "string" else F.lit(sentinel).cast(types[c])
-        out = out.withColumn(
-            c, F.when(F.col("_rare_n") < min_count, fill).otherwise(F.col(c))
-        ).drop("_rare_n")
-    return out
-
-
 def unpivot_text(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """(keep..., _name, _value) rows, one per column of ``cols``, values as text.
 
@@ -116,6 +97,7 @@ def _apply_codes(
     missing_code: int | None,
     null_safe: bool = False,
 ) -> DataFrame:
+    mapping = stored(mapping, "category-codes", by="_name")
     out = df
     for c in cols:
         m = mapping.where(F.col("_name") == c).select(
@@ -163,7 +145,7 @@ def counts_collapse_codes(
     numbers come from one ``category_profile``; a collapsed value's first row
     is the earliest first row among the raw values it gathers.
     """
-    profile = category_profile(df, cols, order)
+    profile = stored(category_profile(df, cols, order), "category-profile")
     collapsed = profile.withColumn(
         "_cv", F.when(F.col("_n") < min_count, F.lit(sentinel)).otherwise(F.col("_value"))
     )
@@ -177,7 +159,7 @@ def counts_collapse_codes(
     codes = ranked.join(starts, "_name").select(
         "_name", "_cv", (F.col("_pos") - F.col("_start")).alias("_code")
     )
-    mapping = collapsed.join(codes, ["_name", "_cv"], "left")
+    mapping = stored(collapsed.join(codes, ["_name", "_cv"], "left").drop("_first"), "category-codes", by="_name")
     types = dict(df.dtypes)
     out = df
     for c in cols:
@@ -203,7 +185,7 @@ def distinct_encode(
     One unpivoted aggregate: distinct keys per (column, value).
     """
     long = unpivot_text(df, cols, [key]).where(F.col("_value").isNotNull())
-    counts = long.groupBy("_name", "_value").agg(F.count_distinct(key).alias("_d"))
+    counts = stored(long.groupBy("_name", "_value").agg(F.count_distinct(key).alias("_d")), "distinct-counts", by="_name")
     out = df
     for c in cols:
         m = counts.where(F.col("_name") == c).select(F.col("_value").alias("_k"), F.col("_d").alias(c + suffix))
@@ -260,7 +242,10 @@ def target_encode(
     out = df.withColumn("_fold_key", fold_col)
     # Label count and sum per (column, value, fold) for every column in one aggregate.
     long = unpivot_text(labelled.withColumn("_f", fold_col).withColumn("_y", F.col(label).cast("double")), cols, ["_f", "_y"])
-    per = long.groupBy("_name", "_value", "_f").agg(F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_s"))
+    per = stored(
+        long.groupBy("_name", "_value", "_f").agg(F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_s")),
+        "label-sums", by="_name",
+    )
     totals = per.groupBy("_name", "_value").agg(F.sum("_n").alias("_vn"), F.sum("_s").alias("_vs"))
     for c in cols:
         key = F.col(c).cast("string")

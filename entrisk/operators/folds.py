@@ -87,10 +87,3 @@ def cost_weights(labels: DataFrame, beta: float = 2.0, label: str = "label") ->
     """Row weight 1 + (beta - 1) * label: positives count beta times in the loss."""
     weight = F.lit(1.0) + F.lit(beta - 1.0) * F.col(label).cast("double")
     return labels.withColumn("weight", weight)
-
-
-def balanced_weights(labels: DataFrame, label: str = "label") -> DataFrame:
-    """Positive weight = negatives / positives, negatives 1 (the 'unbalanced' mode)."""
-    row = labels.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("q")).first()
-    ratio = (row["q"] / row["p"]) if row["p"] else 1.0
-    return labels.withColumn("weight", F.when(F.col(label) == 1, F.lit(ratio)).otherwise(F.lit(1.0)))

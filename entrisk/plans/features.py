@@ -16,6 +16,7 @@ from entrisk.functions.dates import floor_days, parse_datetime
 from entrisk.functions.numeric import null_count, sum_skip_null
 from entrisk.functions.text import MISSING_TEXT, char_length, item_count, prefix_match
 from entrisk.operators import encode
+from entrisk.operators.folds import stratified_folds
 from entrisk.plans import children as ch
 from entrisk.plans import company as co
 from entrisk.sources.tables import Tables, stored_order
@@ -96,11 +97,6 @@ def table_facts(base: DataFrame, ratio: float = 0.01):
     return row["_latest"], kept
 
 
-def kept_raw_columns(base: DataFrame, ratio: float = 0.01) -> list[str]:
-    """RAW_NUMERIC without the columns whose missing share is at least 1 - ratio."""
-    return table_facts(base, ratio)[1]
-
-
 def company_matrix(base: DataFrame, min_count: int = 10, raw: list[str] | None = None) -> DataFrame:
     """Company derivations, category counts, rare collapse and codes.
 
@@ -145,25 +141,39 @@ def multi_table_features(spark: SparkSession, root: str) -> DataFrame:
     return six_table_features(Tables(spark, root))
 
 
-def encoded_matrix(t: Tables) -> DataFrame:
-    """Annual-report statistics, first-report state cross, industry crosses and
-    their counts, target codes, sorted label codes and date parts of every
-    company, with label and role ('train', 'test' or 'none')."""
+ENCODED_RAW = (
+    "empnum", "parnum", "exenum", "regcap", "reccap", "adbusign", "townsign", "regtype", "compform", "venind", "congro",
+)
+
+
+def encoded_matrix(t: Tables, folds: DataFrame | None = None) -> DataFrame:
+    """Annual-report statistics, first-report state cross, industry crosses with
+    their codes and counts, category counts, target codes, sorted label codes
+    and date parts of every company, with label and role ('train', 'test' or 'none').
+
+    A labelled company's target codes come from the labels outside its own fold
+    (``folds``: ``id`` and ``fold``, by default five stratified folds), so no
+    label reaches its own company's features.
+    """
     base = t("base_info")
     labels = t("entprise_info")
+    folds = folds if folds is not None else stratified_folds(labels)
     roles = co.label_roles(base, labels, t("entprise_evaluate"))
     crosses = co.crosses(base)
     cross_names = [f"cross_{c}_industryphy" for c in co.CROSSED]
     cross_counts = encode.count_encode(crosses, cross_names).select("id", *[f"{n}_COUNT" for n in cross_names])
-    te = encode.target_encode(
-        co.target_encoding_input(base, labels), co.TARGET_ENCODED, label="label"
-    ).select("id", *[f"te_{c}" for c in co.TARGET_ENCODED])
+    cross_codes = encode.sorted_codes(crosses, cross_names).select("id", *cross_names)
+    categories = co.target_encoding_input(base, labels).join(folds.select("id", "fold"), "id", "left")
+    te = encode.target_encode(categories, co.TARGET_ENCODED, label="label", fold="fold").select(
+        "id", *[f"te_{c}" for c in co.TARGET_ENCODED]
+    )
+    counts = encode.count_encode(categories, co.TARGET_ENCODED).select("id", *[f"{c}_COUNT" for c in co.TARGET_ENCODED])
     codes = co.sorted_label_codes(base)
     start, end = parse_datetime("opfrom"), parse_datetime("opto")
     canon = co.opform_canonical()
     rows = base.select(
         "id",
-        "empnum", "parnum", "exenum", "regcap", "reccap", "adbusign", "townsign", "regtype",
+        *ENCODED_RAW,
         char_length("dom").alias("dom_len"),
         char_length("oploc").alias("oploc_len"),
         char_length("opscope").alias("opscope_len"),
@@ -176,10 +186,7 @@ def encoded_matrix(t: Tables) -> DataFrame:
     reports = t("annual_report_info", stored_order=True)
     annual = ch.report_stats_block(reports)
     state_cross = ch.state_cross_block(reports)
-    out = roles
-    for block in (rows, codes, te, cross_counts, annual, state_cross):
-        out = out.join(block, "id", "left")
-    return out
+    return attach(roles, [rows, codes, te, counts, cross_counts, cross_codes, annual, state_cross])
 
 
 def encoded_features(spark: SparkSession, root: str) -> DataFrame:

@@ -45,3 +45,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint folder for a job's own outputs."""
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` as parquet into the checkpoint folder and read it back.
+
+    Later plans start from the files, so neither a lost executor nor a second
+    use computes the rows again. With ``by``, each value of that text column
+    gets its own folder, and a filter on it reads (and sizes) only that folder.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    writer = df.write.partitionBy(by) if by else df.write
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

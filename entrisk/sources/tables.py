@@ -114,16 +114,22 @@ def stored_order() -> Column:
 
 
 class Tables:
-    """Lazy accessors for the company tables below one folder."""
+    """Lazy accessors for the company tables below one folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``replaced`` gives DataFrames to use in place of stored tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, replaced: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.replaced = replaced or {}
 
     def __call__(self, name: str, stored_order: bool = False) -> DataFrame:
+        if name in self.replaced:
+            return self.replaced[name]
         return read_table(self.spark, self.root, name, stored_order)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            return self(name)
         raise AttributeError(name)

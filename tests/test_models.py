@@ -12,9 +12,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from entrisk.ml import boost
+from entrisk.operators.folds import stratified_folds
 from entrisk.operators.metrics import roc_auc
 from entrisk.plans import scoring as sg
-from entrisk.sources.tables import COMPANY_TABLES, table_path
+from entrisk.plans.features import encoded_matrix
+from entrisk.sources.tables import COMPANY_TABLES, Tables, table_path
 
 
 def auc(labels, scores) -> float:
@@ -55,7 +58,7 @@ def moved_root(root):
 
 @pytest.fixture(scope="module")
 def moved_large_root():
-    """The same move at sf0.1, where the label-coded holdout model has enough positives to rank."""
+    """The same move at ten times the rows."""
     return _moved_copy(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
@@ -68,12 +71,12 @@ def _check_ranking(spark, moved, job):
     assert auc(hidden.values, scored.values) >= 0.70
 
 
-@pytest.mark.parametrize("job", [sg.train_boosted, sg.cross_validate], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [sg.train_boosted, sg.cross_validate, sg.holdout_scoring], ids=lambda j: j.__name__)
 def test_held_out_companies_rank_well(spark, moved_root, job):
     _check_ranking(spark, moved_root, job)
 
 
-def test_holdout_model_ranks_held_out_companies(spark, moved_large_root):
+def test_holdout_model_ranks_held_out_companies_in_a_larger_table(spark, moved_large_root):
     _check_ranking(spark, moved_large_root, sg.holdout_scoring)
 
 
@@ -87,7 +90,7 @@ def test_oof_covers_each_labelled_company_once(spark, root, duck):
 
 
 def test_stack_beats_best_run_minus_margin(spark, root, duck):
-    scores, fold_f1, oof = sg.stack_report(spark, root)
+    scores, fold_f1, oof = sg.stack(Tables(spark, root))
     test_ids = duck.execute("SELECT DISTINCT id FROM score_files WHERE split = 'test'").df()["id"]
     got = scores.toPandas()
     assert set(got["id"]) == set(test_ids) and got["score"].between(0, 1).all()
@@ -100,8 +103,39 @@ def test_stack_beats_best_run_minus_margin(spark, root, duck):
     assert auc(meta["label"], meta["oof_score"]) >= best - 0.01
 
 
+def test_ensembles_and_blend_rank_hidden_companies(spark, root, duck):
+    got = sg.risk_scoring_holdout_auc(spark, root).toPandas().set_index("scorer")
+    labelled = duck.execute("SELECT count(*) FROM entprise_info").fetchone()[0]
+    assert set(got.index) == {"config_ensemble", "seed_ensemble", "stack", "blend"}
+    assert (got["companies"] == -(-labelled // 5)).all()
+    assert got.loc["blend", "auc"] >= 0.80
+    assert (got.loc[["config_ensemble", "seed_ensemble"], "auc"] >= 0.70).all()
+
+
+def test_configurations_keep_their_own_parameters():
+    for config in boost.ENSEMBLE_CONFIGS:
+        p = boost.config_params(config)
+        assert config == (p.learning_rate, p.max_depth, p.min_child_samples, p.n_estimators, p.num_leaves, p.random_state)
+
+
+def test_labels_do_not_reach_their_own_fold_features(spark, root):
+    t = Tables(spark, root)
+    folds = stratified_folds(t("entprise_info")).select("id", "fold").toPandas()
+    ids = set(folds.loc[folds["fold"] == 2, "id"])
+    labels = t("entprise_info").toPandas()
+    labels.loc[labels["id"].isin(ids), "label"] = 1 - labels.loc[labels["id"].isin(ids), "label"]
+    folds = spark.createDataFrame(folds)
+    flipped = Tables(spark, root, {"entprise_info": spark.createDataFrame(labels)})
+    before, after = (
+        encoded_matrix(x, folds).toPandas().set_index("id").sort_index().loc[sorted(ids)].drop(columns=["label"])
+        for x in (t, flipped)
+    )
+    pd.testing.assert_frame_equal(before, after)
+
+
 def test_fold_importances_sum_alike(spark, root):
     table = sg.fold_importances(spark, root).toPandas()
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
     assert (table["importance"] >= 0).all()
     assert sorted(table["fold"].unique()) == [0, 1, 2, 3, 4]
     sums = table.groupby("fold")["importance"].sum()

@@ -1,0 +1,44 @@
+"""The tree learner on small made-up tables."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from entrisk.ml import trees
+
+PARAMS = trees.TreeParams(n_estimators=60, num_leaves=8, min_child_samples=5)
+
+
+def _learn(x, y, categorical=None, check=None, params=PARAMS):
+    n, width = x.shape
+    categorical = np.zeros(width, bool) if categorical is None else np.array(categorical)
+    return trees.fit(x, y, np.ones(n), np.zeros(n, bool) if check is None else check, categorical, params)
+
+
+def test_learns_an_interaction_with_missing_values():
+    rng = np.random.default_rng(1)
+    x = rng.random((4000, 3))
+    x[rng.random(4000) < 0.2, 0] = np.nan
+    y = ((np.isnan(x[:, 0]) | (x[:, 0] > 0.5)) & (x[:, 1] > 0.3)).astype(float)
+    model = _learn(x[:3000], y[:3000])
+    assert ((model.probability(x[3000:]) > 0.5) == y[3000:]).mean() > 0.98
+    assert np.isclose(model.importance.sum(), 1) and model.importance[2] < 0.05
+
+
+def test_category_codes_carry_no_order():
+    rng = np.random.default_rng(2)
+    codes = rng.integers(0, 10, 4000).astype(float)
+    y = (codes % 2).astype(float)
+    stump = trees.TreeParams(n_estimators=30, num_leaves=2, max_depth=1)
+    model = _learn(codes[:, None], y, [True], params=stump)
+    assert ((model.probability(codes[:, None]) > 0.5) == y).all()
+    # Codes that training never saw and missing ones still get a score.
+    assert np.isfinite(model.probability(np.array([[123456.0], [np.nan]]))).all()
+
+
+def test_stops_on_noise_and_survives_one_class():
+    rng = np.random.default_rng(3)
+    x, y = rng.random((1000, 2)), rng.integers(0, 2, 1000).astype(float)
+    long = trees.TreeParams(n_estimators=400, early_stopping_rounds=20)
+    assert len(_learn(x, y, check=np.arange(1000) % 5 == 0, params=long).feature) < 100
+    assert (_learn(x, np.zeros(1000)).probability(x) < 0.01).all()

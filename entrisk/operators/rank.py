@@ -71,3 +71,21 @@ def rank_within(
         .withColumn(out, F.col("_g_rank") - F.col("_g_start"))
         .drop("_g_rank", "_g_start")
     )
+
+
+def running_totals(df: DataFrame, group: str, order_by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Replace each column of ``sums`` by its running total inside ``group``, in the order ``order_by``.
+
+    Rows are range-partitioned, summed up inside their partition and raised by
+    what earlier partitions hold of the same group, so one huge group is spread
+    over tasks.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staged = freeze(df.repartitionByRange(n, group, *order_by).withColumn(_PART, F.spark_partition_id()))
+    before = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    parts = staged.groupBy(group, _PART).agg(*[F.sum(c).alias(c) for c in sums])
+    offsets = parts.select(group, _PART, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in sums])
+    inside = Window.partitionBy(group, _PART).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    local = staged.withColumns({c: F.sum(c).over(inside) for c in sums})
+    raised = local.join(F.broadcast(offsets), [group, _PART])
+    return raised.withColumns({c: F.col(c) + F.col(f"_before_{c}") for c in sums}).drop(_PART, *[f"_before_{c}" for c in sums])

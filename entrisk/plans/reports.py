@@ -7,14 +7,18 @@ evaluated.
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from entrisk.operators import folds as fo
 from entrisk.operators import metrics as me
 from entrisk.operators import scores as sc
+from entrisk.sources.checkpoint import stored
 from entrisk.sources.tables import read_table
 
 RUNS = ("run_a", "run_b", "run_c", "run_d")
@@ -280,3 +284,85 @@ SELECT label, bin, first(lo + (bin - 1) * w) AS bin_lo,
        first(CASE WHEN bin = 10 THEN hi ELSE lo + bin * w END) AS bin_hi, count(*) AS n
 FROM x GROUP BY label, bin
 """
+
+
+# ---------------------------------------------------------------- blending and calibration
+
+
+def weight_choices(highest: int = 3) -> list[tuple[int, ...]]:
+    """Whole weights from 0 to ``highest`` for the four runs, without multiples of another choice."""
+    choices = itertools.product(range(highest + 1), repeat=len(RUNS))
+    return [w for w in choices if math.gcd(*w) == 1]
+
+
+def blend_weight_search(spark: SparkSession, root: str) -> DataFrame:
+    """Every choice of run weights with the out-of-fold F1 of its blend, best first.
+
+    Scores are compared as decimals, so a blend of exactly 0.5 stays below the
+    cut. The test rows, blended with the best weights, are written to the
+    checkpoint folder.
+    """
+    scores = _scores(spark, root)
+    wide = sc.align(scores.where(F.col("split") == "train"), RUNS, name="{}")
+    labelled = read_table(spark, root, "entprise_info").select("id", "label").join(wide, "id", "left")
+    exact = {r: F.col(r).cast("decimal(18,12)") for r in RUNS}
+    names = [f"w_{r[-1]}" for r in RUNS]
+    entries = []
+    for weights in weight_choices():
+        blend = sum(exact[r] * F.lit(2 * w) for r, w in zip(RUNS, weights) if w)
+        pred = F.coalesce((blend > F.lit(sum(weights))).cast("int"), F.lit(0))
+        entries.append(F.struct(*[F.lit(w).alias(n) for n, w in zip(names, weights)], pred.alias("pred")))
+    f1 = me.binary_f1(labelled.select("label", F.inline(F.array(*entries))), names)
+    order = Window.orderBy(F.desc("f1"), *names)
+    ranked = stored(f1.withColumn("rank", F.row_number().over(order)), "blend-weights")
+    best = ranked.where(F.col("rank") == 1).first()
+    if best:
+        weights = {r: float(best[n]) for r, n in zip(RUNS, names) if best[n]}
+        stored(sc.weighted_blend(scores.where(F.col("split") == "test"), weights), "scores-best-blend")
+    return ranked
+
+
+BLEND_WEIGHT_SEARCH_SQL = """
+WITH w AS (
+  SELECT CAST(a.a AS INT) AS w_a, CAST(b.b AS INT) AS w_b, CAST(c.c AS INT) AS w_c, CAST(d.d AS INT) AS w_d
+  FROM range(4) a(a), range(4) b(b), range(4) c(c), range(4) d(d)
+  WHERE gcd(gcd(a.a, b.b), gcd(c.c, d.d)) = 1),
+s AS (
+  SELECT e.id, e.label, max(CAST(round(score * 1000000) AS BIGINT)) FILTER (run = 'run_a') AS a,
+         max(CAST(round(score * 1000000) AS BIGINT)) FILTER (run = 'run_b') AS b,
+         max(CAST(round(score * 1000000) AS BIGINT)) FILTER (run = 'run_c') AS c,
+         max(CAST(round(score * 1000000) AS BIGINT)) FILTER (run = 'run_d') AS d
+  FROM entprise_info e LEFT JOIN score_files f ON e.id = f.id AND f.split = 'train' GROUP BY e.id, e.label),
+p AS (
+  SELECT w.*, label, coalesce(
+    CASE WHEN w_a > 0 THEN w_a * a ELSE 0 END + CASE WHEN w_b > 0 THEN w_b * b ELSE 0 END
+    + CASE WHEN w_c > 0 THEN w_c * c ELSE 0 END + CASE WHEN w_d > 0 THEN w_d * d ELSE 0 END
+    > 500000 * (w_a + w_b + w_c + w_d), false) AS pred FROM w, s),
+f AS (
+  SELECT w_a, w_b, w_c, w_d, count(*) FILTER (pred AND label = 1) AS tp, count(*) FILTER (pred AND label = 0) AS fp,
+         count(*) FILTER (NOT pred AND label = 1) AS fn FROM p GROUP BY ALL),
+g AS (SELECT *, CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE CAST(2 * tp AS DOUBLE) / (2 * tp + fp + fn) END AS f1 FROM f)
+SELECT *, CAST(row_number() OVER (ORDER BY f1 DESC, w_a, w_b, w_c, w_d) AS INT) AS rank FROM g
+"""
+
+
+def calibrate_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's scores as probabilities: the non-decreasing fit to the labels, linear between fitted scores.
+
+    Equal scores are averaged first. A run without labelled rows gets NULL.
+    """
+    scores = stored(_scores(spark, root), "score-rows")
+    labels = read_table(spark, root, "entprise_info").select("id", "label")
+    fitted = stored(
+        scores.where(F.col("split") == "train").join(labels, "id").groupBy("run", "score")
+        .agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight")),
+        "fitted-scores",
+    )
+    known = [r["run"] for r in fitted.select("run").distinct().collect()]
+    columns = ["id", "run", "split", "score"]
+    out = scores.where(~F.col("run").isin(known)).select(*columns, F.lit(None).cast("double").alias("calibrated"))
+    for run in sorted(known):
+        learner = IsotonicRegression(featuresCol="score", weightCol="weight", predictionCol="calibrated")
+        model = learner.fit(fitted.where(F.col("run") == run))
+        out = out.unionByName(model.transform(scores.where(F.col("run") == run)).select(*columns, "calibrated"))
+    return out

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from entrisk.operators.scores import ScoreTableError
 from entrisk.plans import company as co
 from entrisk.plans import reports as rp
+from entrisk.plans.drift import column_drift, feature_drift
+from entrisk.plans.history import YEARLY_RISK_HISTORY_SQL, yearly_risk_history
 from tests.compare import assert_frames_equal
 
 CASES = [
@@ -25,6 +28,8 @@ CASES = [
     (rp.cost_weights, rp.COST_WEIGHTS_SQL, ["id"]),
     (rp.top_values_by_class, rp.TOP_VALUES_BY_CLASS_SQL, ["label", "rank"]),
     (rp.histogram_by_class, rp.HISTOGRAM_BY_CLASS_SQL, ["label", "bin"]),
+    (rp.blend_weight_search, rp.BLEND_WEIGHT_SEARCH_SQL, ["w_a", "w_b", "w_c", "w_d"]),
+    (yearly_risk_history, YEARLY_RISK_HISTORY_SQL, ["id", "year"]),
 ]
 
 
@@ -107,3 +112,33 @@ def test_out_of_fold_matches_brute_force(spark, root):
             else:
                 want = prior
             assert abs(got.loc[idx, f"te_{c}"] - want) < 1e-9
+
+
+def test_calibrated_scores_rise_and_keep_the_mean_label(spark, root, duck):
+    got = rp.calibrate_scores(spark, root).toPandas()
+    assert len(got) == duck.execute("SELECT count(*) FROM score_files").fetchone()[0]
+    labels = duck.execute("SELECT id, label FROM entprise_info").df()
+    for _, run in got.groupby("run"):
+        assert (run.sort_values("score")["calibrated"].diff().dropna() >= -1e-12).all()
+        fitted = run[run["split"] == "train"].merge(labels, on="id")
+        assert abs(fitted["calibrated"].mean() - fitted["label"].mean()) < 1e-9
+
+
+def test_drift_matches_brute_force(spark):
+    # Made-up values for the test.
+    rows = [("train", 1.0, "b"), ("train", 2.0, "B"), ("train", None, "a"), ("test", 2.0, None), ("test", float("nan"), None)]
+    df = spark.createDataFrame(rows, "role string, x double, s string")
+    got = {r["column_name"]: r for r in column_drift(df, "made").collect()}
+    assert got["x"]["distance"] == 0.5 and got["x"]["test_missing"] == 0.5 and abs(got["x"]["train_missing"] - 1 / 3) < 1e-12
+    assert got["s"]["distance"] is None and got["s"]["test_missing"] == 1.0
+
+
+def test_drift_of_a_column_matches_sorted_arrays(spark, root, duck):
+    got = feature_drift(spark, root).toPandas().set_index(["source", "column_name"])
+    groups = [
+        np.sort(duck.execute(f"SELECT regcap FROM base_info JOIN {t} USING (id) WHERE regcap IS NOT NULL").df()["regcap"])
+        for t in ("entprise_info", "entprise_evaluate")
+    ]
+    shares = [np.searchsorted(g, np.concatenate(groups), side="right") / len(g) for g in groups]
+    assert abs(got.loc[("base", "regcap"), "distance"] - np.abs(shares[0] - shares[1]).max()) < 1e-12
+    assert got["distance"].dropna().between(0, 1).all() and got.index.is_unique

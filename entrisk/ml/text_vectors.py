@@ -11,8 +11,9 @@ vocabulary-square Gramian across executors.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.linalg import DenseVector
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +81,7 @@ def truncated_svd(docs: DataFrame, key: str, n: int, prefix: str) -> DataFrame:
     width = first["s"] if first else 0
     loadings: list[list[float]] = []
     if width:
-        rows = docs.select("a").rdd.map(lambda r: DenseVector(r["a"]))
+        rows = MLUtils.convertVectorColumnsFromML(docs.select(array_to_vector("a").alias("v")), "v")
         k = min(n, width)
         svd = RowMatrix(rows).computeSVD(k, computeU=False)
         sigma = list(svd.s.toArray())

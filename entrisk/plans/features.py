@@ -19,6 +19,7 @@ from entrisk.operators import encode
 from entrisk.operators.folds import stratified_folds
 from entrisk.plans import children as ch
 from entrisk.plans import company as co
+from entrisk.sources.checkpoint import stored
 from entrisk.sources.tables import Tables, stored_order
 
 # Raw company measures and flags that may enter the six-table matrix as they are;
@@ -57,10 +58,13 @@ def attach(spine: DataFrame, blocks: list[DataFrame], key: str = "id") -> DataFr
 
 
 def assemble_child_blocks(spark: SparkSession, root: str) -> DataFrame:
-    """The five child blocks on every labelled or to-be-scored company."""
+    """The five child blocks on every labelled or to-be-scored company.
+
+    The 'train' and 'test' rows are written to folders of their own below the checkpoint folder.
+    """
     t = Tables(spark, root)
     spine = entity_roles(t("entprise_info"), t("entprise_evaluate")).select("id", "role")
-    return attach(spine, child_blocks(t))
+    return stored(attach(spine, child_blocks(t)), "child-blocks", by="role")
 
 
 def _assemble_sql() -> str:
@@ -190,8 +194,11 @@ def encoded_matrix(t: Tables, folds: DataFrame | None = None) -> DataFrame:
 
 
 def encoded_features(spark: SparkSession, root: str) -> DataFrame:
-    """Annual-report, cross, count, target and label-code features of every company."""
-    return encoded_matrix(Tables(spark, root))
+    """Annual-report, cross, count, target and label-code features of every company.
+
+    The rows of each role are written to a folder of their own below the checkpoint folder.
+    """
+    return stored(encoded_matrix(Tables(spark, root)), "encoded-features", by="role")
 
 
 def write_split(features: DataFrame, out: str, role: str = "role") -> dict[str, str]:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entrisk.sources.checkpoint import scratch_path, stored
 from entrisk.sources.tables import SCHEMAS, read_table
 
 PROFILED_TABLES = ("base_info", "annual_report_info")
@@ -56,24 +57,23 @@ def sparse_columns(profile: DataFrame, ratio: float = 0.01) -> DataFrame:
 def drop_sparse_columns(
     spark: SparkSession, root: str, ratio: float = 0.01, tables: Sequence[str] = PROFILED_TABLES
 ) -> DataFrame:
-    """Columns of the company and report tables that are almost never filled."""
-    return sparse_columns(null_profile(spark, root, tables), ratio)
+    """Columns of the company and report tables that are almost never filled.
 
+    The tables without these columns are written to the checkpoint folder.
+    """
+    dropped = stored(sparse_columns(null_profile(spark, root, tables), ratio), "sparse-columns")
+    write_without_sparse(spark, root, scratch_path(spark, "filled-columns"), dropped, tables)
+    return dropped
 
-def write_without_sparse(
-    spark: SparkSession, root: str, out: str, ratio: float = 0.01, tables: Sequence[str] = PROFILED_TABLES
-) -> dict[str, list[str]]:
-    """Write each table below ``out`` without its sparse columns.
 
-    Each column is judged once, on the whole table. Returns the dropped
-    column names per table (the list is as small as the schema).
-    """
-    dropped: dict[str, list[str]] = {t: [] for t in tables}
-    for row in drop_sparse_columns(spark, root, ratio, tables).collect():
-        dropped[row["table_name"]].append(row["column_name"])
+def write_without_sparse(
+    spark: SparkSession, root: str, out: str, sparse: DataFrame, tables: Sequence[str] = PROFILED_TABLES
+) -> None:
+    """Write each table below ``out`` without the columns that ``sparse`` lists for it."""
+    listed = sparse.collect()
     for t in tables:
-        read_table(spark, root, t).drop(*dropped[t]).write.mode("overwrite").parquet(f"{out.rstrip('/')}/{t}.parquet")
-    return dropped
+        names = [row["column_name"] for row in listed if row["table_name"] == t]
+        read_table(spark, root, t).drop(*names).write.parquet(f"{out.rstrip('/')}/{t}.parquet")
 
 
 def _profile_sql(table: str, schema) -> str:

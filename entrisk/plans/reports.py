@@ -82,9 +82,9 @@ FROM score_files
 def weighted_blend(
     spark: SparkSession, root: str, weights: Mapping[str, float] = BLEND_WEIGHTS
 ) -> DataFrame:
-    """Weighted mean of the runs' test scores per company."""
+    """Weighted mean of the runs' test scores per company, written to the checkpoint folder."""
     test = _scores(spark, root).where(F.col("split") == "test")
-    return sc.weighted_blend(test, weights)
+    return stored(sc.weighted_blend(test, weights), "scores-weighted-blend")
 
 
 WEIGHTED_BLEND_SQL = """
@@ -98,11 +98,11 @@ SELECT id, (a + b + c + 2 * d) / 5.0 AS score FROM w
 
 
 def fill_score_template(spark: SparkSession, root: str) -> DataFrame:
-    """The evaluation template with its score replaced by the mean test score over runs."""
+    """The evaluation template with its score replaced by the mean test score over runs, written to the checkpoint folder."""
     test = _scores(spark, root).where(F.col("split") == "test")
     per_run = test.groupBy("id", "run").agg(F.max("score").alias("score"))
     mean = per_run.groupBy("id").agg(F.avg("score").alias("score"))
-    return sc.fill_template(read_table(spark, root, "entprise_evaluate"), mean)
+    return stored(sc.fill_template(read_table(spark, root, "entprise_evaluate"), mean), "scores-template")
 
 
 FILL_SCORE_TEMPLATE_SQL = """

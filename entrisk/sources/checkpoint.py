@@ -58,4 +58,4 @@ def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     path = scratch_path(spark, name)
     writer = df.write.partitionBy(by) if by else df.write
     writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

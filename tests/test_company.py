@@ -43,7 +43,9 @@ def test_matches_sql(spark, duck, root, job, sql, key):
 
 
 def test_write_without_sparse_columns(spark, root, scratch_dir):
-    dropped = pr.write_without_sparse(spark, root, scratch_dir)
+    sparse = pr.drop_sparse_columns(spark, root)
+    pr.write_without_sparse(spark, root, scratch_dir, sparse)
+    dropped = {t: [r["column_name"] for r in sparse.collect() if r["table_name"] == t] for t in pr.PROFILED_TABLES}
     assert "ptbusscope" in dropped["base_info"]
     back = spark.read.parquet(f"{scratch_dir}/base_info.parquet")
     assert not set(dropped["base_info"]) & set(back.columns)

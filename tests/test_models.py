@@ -134,8 +134,9 @@ def test_labels_do_not_reach_their_own_fold_features(spark, root):
 
 
 def test_fold_importances_sum_alike(spark, root):
+    held_before = set(spark.sparkContext._jsc.getPersistentRDDs())
     table = sg.fold_importances(spark, root).toPandas()
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held_before
     assert (table["importance"] >= 0).all()
     assert sorted(table["fold"].unique()) == [0, 1, 2, 3, 4]
     sums = table.groupby("fold")["importance"].sum()

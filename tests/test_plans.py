@@ -8,6 +8,7 @@ import io
 import pytest
 
 from entrisk.plans import children, company, features, reports
+from entrisk.sources.tables import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -19,9 +20,13 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
+def encoded_matrix(spark, root):
+    return features.encoded_matrix(Tables(spark, root))
+
+
 @pytest.mark.parametrize(
     "job",
-    [features.multi_table_features, features.encoded_features, company.target_encode, company.category_counts],
+    [features.multi_table_features, encoded_matrix, company.target_encode, company.category_counts],
     ids=lambda j: j.__name__,
 )
 def test_no_python_in_feature_plans(spark, root, job):
@@ -32,8 +37,19 @@ def test_no_python_in_feature_plans(spark, root, job):
 def test_scan_reads_only_used_columns_and_pushes_filters(spark, root):
     plan = plan_text(children.tax_features(spark, root))
     assert "ReadSchema: struct<id:string,TAX_CATEGORIES:string,TAX_ITEMS:string,TAXATION_BASIS:double,TAX_AMOUNT:double>" in plan
-    blend = plan_text(reports.weighted_blend(spark, root))
-    assert "EqualTo(split,test)" in blend
+    f1 = plan_text(reports.binary_f1(spark, root))
+    assert "EqualTo(split,train)" in f1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [company.category_counts, company.target_encode, company.out_of_fold_target_encode, company.distinct_encode,
+     company.rare_collapse_factorize],
+    ids=lambda j: j.__name__,
+)
+def test_encoders_scan_the_company_table_once_after_the_fit(spark, root, job):
+    plan = plan_text(job(spark, root))
+    assert len([line for line in plan.splitlines() if line.startswith("Location") and "base_info" in line]) == 1
 
 
 def test_child_blocks_aggregate_before_the_shuffle(spark, root):

@@ -369,11 +369,7 @@ def with_lengths(base: DataFrame) -> DataFrame:
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
     """For twelve categories, how many companies share each company's value."""
     base = with_lengths(_base(spark, root)).select("id", *COUNTED)
-    profile = encode.category_profile(base, COUNTED)
-    out = base
-    for c in COUNTED:
-        m = profile.where(F.col("_name") == c).select(F.col("_value").alias("_k"), F.col("_n").alias(f"{c}_COUNT"))
-        out = out.join(m, F.col(c).cast("string") == m["_k"], "left").drop("_k")
+    out = encode.count_encode(base, COUNTED)
     return out.select("id", *[f"{c}_COUNT" for c in COUNTED])
 
 

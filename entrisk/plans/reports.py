@@ -305,14 +305,12 @@ def blend_weight_search(spark: SparkSession, root: str) -> DataFrame:
     scores = _scores(spark, root)
     wide = sc.align(scores.where(F.col("split") == "train"), RUNS, name="{}")
     labelled = read_table(spark, root, "entprise_info").select("id", "label").join(wide, "id", "left")
-    exact = {r: F.col(r).cast("decimal(18,12)") for r in RUNS}
     names = [f"w_{r[-1]}" for r in RUNS]
-    entries = []
-    for weights in weight_choices():
-        blend = sum(exact[r] * F.lit(2 * w) for r, w in zip(RUNS, weights) if w)
-        pred = F.coalesce((blend > F.lit(sum(weights))).cast("int"), F.lit(0))
-        entries.append(F.struct(*[F.lit(w).alias(n) for n, w in zip(names, weights)], pred.alias("pred")))
-    f1 = me.binary_f1(labelled.select("label", F.inline(F.array(*entries))), names)
+    choices = F.array(*[F.struct(*[F.lit(w).alias(n) for n, w in zip(names, c)]) for c in weight_choices()])
+    each = labelled.select("label", *RUNS, F.inline(choices))
+    parts = [F.when(F.col(n) > 0, F.col(n) * F.col(r).cast("decimal(18,12)")).when(F.col(n) == 0, 0) for n, r in zip(names, RUNS)]
+    pred = F.coalesce((2 * sum(parts) > sum(F.col(n) for n in names)).cast("int"), F.lit(0))
+    f1 = me.binary_f1(each.withColumn("pred", pred), names)
     order = Window.orderBy(F.desc("f1"), *names)
     ranked = stored(f1.withColumn("rank", F.row_number().over(order)), "blend-weights")
     best = ranked.where(F.col("rank") == 1).first()

@@ -110,7 +110,8 @@ def cross_validate_fold_f1(spark: SparkSession, root: str, params: boost.TreePar
     """Per fold of the five-fold model: confusion counts and F1 at a strict 0.5 cut,
     with the mean and population std of fold F1 on every row."""
     _, fold_f1, summary = cross_validate_report(spark, root, params)
-    return fold_f1.join(F.broadcast(summary.select("f1_mean", "f1_std")))
+    overall = summary.first()
+    return fold_f1.withColumns({c: F.lit(overall[c]).cast("double") for c in ("f1_mean", "f1_std")})
 
 
 def oof_predictions(spark: SparkSession, root: str, params: boost.TreeParams = DEFAULT_PARAMS) -> DataFrame:

@@ -41,8 +41,12 @@ TOXIC_FROM = 0.5
 LEAST_SEEN = 4
 
 LETTERS = re.compile(r"[^\W\d_]+")
-DISGUISED = re.compile(rf"[^\W\d_][{re.escape(''.join(STANDS_FOR) + DROPPED)}]{{1,2}}[^\W\d_]|(?<!\S)[0-9@$!|(€][^\W\d_]|[^\W\d_][0-9$@]$|([^\W\d_])\1\1")
-SPACED = re.compile(r"(?<![\w@$])[^\W_@$](?:[ .\-_*]{1,2}[\w@$!](?![\w@$])){3,}")
+SIGNS = re.escape("".join(STANDS_FOR) + DROPPED)
+#: A letter beside a sign, a letter three times in a row, or a word of signs alone that is no number or price.
+DISGUISED = re.compile(rf"[^\W\d_][{SIGNS}]|[{SIGNS}][^\W\d_]|([^\W\d_])\1\1|^(?=.*[@$€])(?![$€]?[\d.,]+[$€]?$)(?!(.)\2*$)[{SIGNS}]{{3,}}$")
+#: What ends a word or stands around it without being part of its spelling.
+AROUND, AFTER = DROPPED + "\",;:?)]}[{«»„“”‘’…", "!"
+SPACED = re.compile(r"(?<![\w@$])(?:[^\W_]|[@$])(?:[ .\-_*]{1,2}[\w@$!](?![\w@$])){2,}")
 
 
 def letter_code(letter: str) -> int:
@@ -88,9 +92,9 @@ def restore(word: str, costs: np.ndarray, spaced: bool = False) -> str:
         else:
             options = [(x, SIGN_COST) for x in STANDS_FOR.get(sign, "")] + [("", DROP_COST * (1 if sign in DROPPED else 3))]
             steps += [options] * min(length, 3)
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # spellings as nested pairs, so that a step takes as long in long words
     for step in steps:
-        ahead: dict[tuple[int, int], tuple[float, str]] = {}
+        ahead: dict[tuple[int, int], tuple[float, tuple]] = {}
         for state, (cost, text) in best.items():
             for letters, own in step:
                 for put in (letters, " " + letters) if spaced and letters and text else (letters,):
@@ -100,9 +104,13 @@ def restore(word: str, costs: np.ndarray, spaced: bool = False) -> str:
                         now += costs[a, b, c]
                         a, b = b, c
                     if (a, b) not in ahead or now < ahead[a, b][0]:
-                        ahead[a, b] = (now, text + put)
+                        ahead[a, b] = (now, (text, put) if put else text)
         best = ahead
-    return min((cost + costs[a, b, 0], text) for (a, b), (cost, text) in best.items())[1]
+    text, parts = min(((cost + costs[a, b, 0], text) for (a, b), (cost, text) in best.items()), key=lambda x: x[0])[1], []
+    while text:
+        text, put = text
+        parts.append(put)
+    return "".join(reversed(parts))
 
 
 class Restorer:
@@ -117,7 +125,8 @@ class Restorer:
         return SPACED.sub(lambda m: restore(re.sub(r"[ .\-_*]", "", m[0]), self.costs, spaced=True), text).split()
 
     def words(self, token: str) -> list[str]:
-        return LETTERS.findall(restore(token, self.costs) if len(token) <= 64 and DISGUISED.search(token) else token)
+        core = token.strip(AROUND).rstrip(AROUND + AFTER)
+        return LETTERS.findall(restore(core, self.costs) if DISGUISED.search(core) else token)
 
     def features(self, token: str) -> list[int]:
         """Table rows of the words in a token and of their beginnings."""

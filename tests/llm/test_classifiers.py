@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from entrisk.llm import quality, toxicity
@@ -61,6 +62,17 @@ def test_scores_hold_on_unseen_documents(corpus, score, column):
     assert score(docs.limit(0), labels).count() == 0
 
 
+def test_disguises_at_word_ends_and_in_long_words_are_restored():
+    plain = "stupid idiot ass grass class pass boss is at the bit riot " * 50
+    restorer = toxicity.Restorer(-np.log((counts := toxicity.trigram_counts([pa.record_batch({"text": [plain]})]).reshape((toxicity.CODES,) * 3) + 0.05) / counts.sum(2, keepdims=True)))
+    read = lambda text: [word for token in restorer.tokens(text) for word in restorer.words(token)]
+    for disguised in ("a$$", "a55", "@$$", "a$$!", "(a55),", "a s s", "@ $ $"):
+        assert read(f"the {disguised} is") == ["the", "ass", "is"], disguised
+    assert read("57upid, idi07! st" + "u" * 100 + "pid") == ["stupid", "idiot", "stupid"]
+    assert read("455 $455 $$$ 1,000.50€ !!!") == []
+    assert len(read("ab1" * 100_000)[0]) >= 200_000
+
+
 def test_filters_keep_all_columns(corpus):
     docs, labels, truth = corpus
     good = quality.keep_good_documents(docs, labels)

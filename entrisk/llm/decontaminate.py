@@ -9,6 +9,7 @@ missing and added words lower it a little each, wherever they are.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -29,11 +30,20 @@ LEAK_FROM = 0.5
 #: Words of benchmark text that one pass over the documents carries to the tasks; more text takes more passes.
 PASS_WORDS = 500_000
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-PUNCTUATION = ".,;:!?\"'()[]{}<>«»„“”‘’…-–—*_#$%&|/\\"
+PUNCTUATION = ".,;:!?\"'()[]{}<>«»„“”‘’…-–—*_#$%&|/\\。、，．！？：；・「」『』（）《》〈〉【】"
+#: Characters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese. Each counts as a word.
+UNSPACED = "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30fa\u30fc-\u312f\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+CUT = re.compile(UNSPACED)
+
+
+def split_words(text: str | None) -> list[str]:
+    """Lower-case tokens between white space; scripts without spaces are cut into characters."""
+    text = (text or "").lower()
+    return (text if text.isascii() else CUT.sub(r" \g<0> ", text)).split()
 
 
 class WordNumbers(dict):
-    """Lower-case token to the number of its word in the benchmark, 0 for words that no item holds."""
+    """Token to the number of its word in the benchmark, 0 for words that no item holds and -1 for punctuation alone."""
 
     def __init__(self, vocabulary: dict[str, int]):
         super().__init__()
@@ -42,7 +52,8 @@ class WordNumbers(dict):
     def __missing__(self, token: str) -> int:
         if len(self) > 1_000_000:
             self.clear()
-        self[token] = number = self.vocabulary.get(token.strip(PUNCTUATION), 0)
+        word = token.strip(PUNCTUATION)
+        self[token] = number = self.vocabulary.get(word, 0) if word else -1
         return number
 
 
@@ -66,7 +77,7 @@ class Items:
         self.vocabulary: dict[str, int] = {}
         self.items: list[tuple[int, np.ndarray]] = []
         for item_id, text in rows:
-            words = [w for token in (text or "").lower().split() if (w := token.strip(PUNCTUATION))]
+            words = [w for token in split_words(text) if (w := token.strip(PUNCTUATION))]
             if len(words) >= SEED_WORDS:
                 numbers = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
                 self.items.append((item_id, np.array(numbers, np.int64)))
@@ -91,17 +102,19 @@ class Items:
         words, last = words.astype(np.uint64), max(len(words) - SEED_WORDS + 1, 0)
         return sum((words[i : i + last] * MIXERS[i] for i in range(SEED_WORDS)), np.zeros(last, np.uint64))
 
-    def _find(self, text: str | None, among: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text's word numbers, and where which of ``among`` occur."""
-        tokens = (text or "").lower().split()
+    def _find(self, text: str | None, among: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The text's word numbers without punctuation, where which of ``among`` occur, and each word's place among all tokens."""
+        tokens = split_words(text)
         words = np.fromiter(map(self.numbers.__getitem__, tokens), np.int64, len(tokens))
+        places = np.flatnonzero(words >= 0)
+        words = words[places]
         known = words > 0
         last = max(len(words) - SEED_WORDS + 1, 0)
         whole = np.flatnonzero(np.logical_and.reduce([known[i : i + last] for i in range(SEED_WORDS)])) if last else np.arange(0)
         keys = self._keys(words)[whole]
         at = np.minimum(np.searchsorted(among, keys), len(among) - 1)
         hit = among[at] == keys
-        return words, whole[hit], at[hit]
+        return words, whole[hit], at[hit], places
 
     def count(self, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(len(self.sequences))
@@ -124,7 +137,7 @@ class Items:
 
     def leaks(self, text: str | None) -> dict[int, tuple[float, int]]:
         """Items of which the text holds a passage, with the best score and the word number at which it ends."""
-        words, where, which = self._find(text, self.seeds)
+        words, where, which, places = self._find(text, self.seeds)
         starts = defaultdict(set)
         for position, seed in zip(where.tolist(), which.tolist()):
             for number, offset in self.places[seed]:
@@ -150,14 +163,14 @@ class Items:
                     self.seen[key] = alignment(item, around)
                 score, end = self.seen[key]
                 if score >= LEAK_FROM and score > found.get(item_id, (0, 0))[0]:
-                    found[item_id] = (score, low + end)
+                    found[item_id] = (score, int(places[low + end - 1]) + 1)
         return found
 
 
 def prepared_items(documents: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
     """The benchmark in parts of about PASS_WORDS words, each with seeds chosen by counts over all documents."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    words = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
+    words = items.agg(F.sum(F.size(F.split("text", r"\s+")) + F.regexp_count("text", F.lit(UNSPACED)))).first()[0] or 0
     parts = 1 + int(words) // PASS_WORDS
     for part in range(parts):
         chosen = Items(map(tuple, items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()))
@@ -170,7 +183,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` and ``end_word`` for every document row and item of which it holds a passage.
 
     ``benchmark`` has ``item_id`` and ``text``. Null texts and items of fewer
-    than three words match nothing; null ids are passed through. Repeated
+    than three words match nothing, where each character of a script without
+    spaces is a word; null ids are passed through. Repeated
     documents give repeated rows, and of items with one id the best score
     counts. An empty table on either side gives an empty result.
     """

@@ -57,3 +57,12 @@ def test_leaks_are_found_and_clean_documents_left(spark, monkeypatch):
     assert kept.columns == documents.columns
     assert {r.doc_id for r in kept.collect()} == {d for d, *_ in docs} - {d for d, _ in expected}
     assert m.find_leaks(documents, benchmark.limit(0)).count() == m.find_leaks(documents.limit(0), benchmark).count() == 0
+
+
+def test_punctuation_between_words_and_scripts_without_spaces(spark):
+    table = " | ".join(str(PICK.randrange(10_000)) for _ in range(20))
+    chinese = "".join(chr(PICK.randrange(0x4E00, 0x9FFF)) for _ in range(40))
+    benchmark = spark.createDataFrame([(1, table), (2, chinese), (3, " ".join(_words(20)))], "item_id long, text string")
+    documents = spark.createDataFrame([(1, f"a - b {table} c"), (2, f"前{chinese[:20]}，{chinese[20:]}后"), (3, " ".join(_words(50)))], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.score, r.end_word) for r in m.find_leaks(documents, benchmark).collect()}
+    assert found == {(1, 1): (1.0, 3 + 39), (2, 2): (1.0, 1 + 40 + 1)}

@@ -4,9 +4,9 @@ Vectors are projected on many random directions. Close vectors have close
 projections, so along each sorted direction a window around a vector holds
 almost all of its near-duplicates. A pair is compared exactly, in double
 precision, if it shares enough of the windows; how many is set so that a pair
-just at the threshold passes with the wanted probability. Large tables are
-first dealt into cells of a few coarse projections, several times over, so that
-the work of a task stays bounded.
+just at the threshold passes with the wanted probability. Labels of many vectors
+are cut into parts of which any two meet in a task of their own, so that the work
+of a task stays bounded and no pair is missed.
 """
 
 from __future__ import annotations
@@ -25,10 +25,8 @@ from entrisk.sources.checkpoint import freeze
 
 #: Directions whose window collisions are counted, the share of threshold pairs that one window holds, and that all steps find.
 DIRECTIONS, IN_WINDOW, RECALL = 16, 0.95, 0.99
-#: Vectors that a task compares at once; labels with more are dealt into cells.
+#: Vectors of a part; labels with more are cut into several.
 GROUP_ROWS = 20_000
-#: Width of a cell in standard deviations of threshold pairs' differences; wide cells keep pairs together.
-CELL_WIDTH = 4.0
 
 
 def least_collisions(directions: int = DIRECTIONS, inside: float = IN_WINDOW, recall: float = RECALL) -> int:
@@ -52,8 +50,8 @@ def linked_pairs(unit: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray,
     lines, least, block = np.ascontiguousarray(lines[order].T.astype(np.float32)), least_collisions(), 128
     for start in range(0, count, block):
         stop = min(start + block, count)
-        # Without a collision on the first line a pair may still pass, by the others; its line is searched twice as wide.
-        end = int(np.searchsorted(lines[0], lines[0, stop - 1] + 2 * window, "right"))
+        # Without a collision on the first line a pair may still pass, by the others; projections of close vectors differ by no more than these.
+        end = int(np.searchsorted(lines[0], lines[0, stop - 1] + apart + 1e-5, "right"))
         shared = np.zeros((stop - start, end - start), np.int8)
         for line in lines:
             shared += np.abs(line[start:stop, None] - line[None, start:end]) <= window
@@ -65,61 +63,32 @@ def linked_pairs(unit: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray,
                 yield a[near], b[near]
 
 
+def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Joins the groups of linked positions; ``root`` holds the first position of each one's group."""
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def _compare(frame: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """For each vector its number of links and the smallest id linked to it, within this block of pairs."""
+    """For each vector its number of links and the smallest id reached from it by links, within this block of pairs."""
     vectors = np.stack(frame["embedding"].to_numpy()).astype(np.float64)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     ids, copies, part = frame["id"].to_numpy(), frame["copies"].to_numpy(), frame["part"].to_numpy()
-    across, repeat = frame["left_part"].iloc[0] != frame["right_part"].iloc[0], int(frame["repeat"].iloc[0])
-    cells = np.stack(frame["cells"].to_numpy())[:, :repeat]
-    links, lowest = np.zeros(len(ids), np.int64), ids.copy()
+    across = frame["left_part"].iloc[0] != frame["right_part"].iloc[0]
+    links, lowest, root = np.zeros(len(ids), np.int64), ids.copy(), np.arange(len(ids))
     for a, b in linked_pairs(unit, cosine):
-        new = ~(cells[a] == cells[b]).any(axis=1)  # met in an earlier deal otherwise
-        if across:
-            new &= part[a] != part[b]
-        a, b = a[new], b[new]
+        if across:  # pairs of one part meet in that part's own block
+            new = part[a] != part[b]
+            a, b = a[new], b[new]
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
-        np.minimum.at(lowest, a, ids[b])
-        np.minimum.at(lowest, b, ids[a])
+        _unite(root, a, b)
+    np.minimum.at(lowest, root, ids)
     found = links > 0
-    return pd.DataFrame({"id": ids[found], "links": links[found], "lowest": lowest[found]})
-
-
-def deals(rows: int) -> tuple[int, int]:
-    """How many coarse projections name a cell, and how many times all vectors are dealt anew.
-
-    Cells of one projection hold about a third of all pairs together, so their number
-    grows with the logarithm of the rows; the deals make up for the close pairs
-    that a boundary parts.
-    """
-    axes = max(0, math.ceil(math.log(max(rows, 1) / GROUP_ROWS, 3)))
-    together = (1 - math.sqrt(2 / math.pi) / CELL_WIDTH) ** axes
-    return axes, 1 if not axes else math.ceil(math.log(1 - RECALL) / math.log(1 - together))
-
-
-def _with_cells(distinct: DataFrame, rows: int, size: int, cosine: float) -> DataFrame:
-    """Adds ``cells``: the number of the vector's cell in each deal."""
-    axes, repeats = deals(rows)
-    if not axes:
-        return distinct.withColumn("cells", F.array(F.lit(0).cast("long")))
-    random = np.random.default_rng(9)
-    width = CELL_WIDTH * math.sqrt(2 * (1 - cosine) / size)
-    shifts, mixers = random.random((repeats, axes)), random.integers(1, 2**62, (repeats, axes))
-
-    def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            names = np.zeros((len(frame), repeats), np.int64)
-            for length, rows_ in frame.groupby(frame["embedding"].map(len)).indices.items():
-                vectors = np.stack(frame["embedding"].to_numpy()[rows_]).astype(np.float64)
-                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-                lines = np.random.default_rng(length).normal(size=(repeats, axes, length))
-                lines /= np.linalg.norm(lines, axis=2, keepdims=True)
-                places = np.floor(np.einsum("nd,rad->nra", vectors, lines) / width + shifts).astype(np.int64)
-                names[rows_] = (places * mixers).sum(axis=2)
-            yield frame.assign(cells=list(names))
-
-    return distinct.mapInPandas(add, "label int, size int, embedding array<float>, id long, copies long, cells array<long>")
+    return pd.DataFrame({"id": ids[found], "links": links[found], "lowest": lowest[root[found]]})
 
 
 def vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -140,15 +109,9 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     marked = rows.withColumn("usable", usable)
     sound = marked.where("usable").select("vec_id", "label", F.size("embedding").alias("size"), "embedding")
     distinct = freeze(sound.groupBy("label", "size", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    count, size = distinct.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(1))).first()
-    dealt = (
-        _with_cells(distinct, count, size, cosine)
-        .select("*", F.posexplode("cells").alias("repeat", "cell"))
-        .select("label", "size", "embedding", "id", "copies", "cells", "repeat", "cell")
-    )
-    blocks = pair_blocks(dealt, ["label", "size", "repeat", "cell"], "id", GROUP_ROWS)
+    blocks = pair_blocks(distinct, ["label", "size"], "id", GROUP_ROWS)
     found = freeze(
-        blocks.groupBy("label", "size", "repeat", "cell", "left_part", "right_part").applyInPandas(
+        blocks.groupBy("label", "size", "left_part", "right_part").applyInPandas(
             lambda frame: _compare(frame, cosine), "id long, links long, lowest long"
         )
     )

@@ -35,7 +35,18 @@ def test_links_equal_all_pairs(spark, monkeypatch, group_rows):
 
 def test_window_count_is_calibrated():
     assert m.least_collisions(16, 0.95, 0.99) == 13
-    assert m.deals(10) == (0, 1) and m.deals(10**9)[0] == 10
+
+
+def test_cutting_a_label_loses_no_link(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    base = np.repeat(random.normal(size=(300, 64)), 3, axis=0)
+    base += random.normal(size=base.shape) * 0.26  # pairs close to the threshold
+    table = spark.createDataFrame([(i, v.tolist(), int(i % 9 == 0)) for i, v in enumerate(base)], "vec_id long, embedding array<float>, label int").cache()
+    found = []
+    for group_rows in (20_000, 120):
+        monkeypatch.setattr(m, "GROUP_ROWS", group_rows)
+        found.append({tuple(r) for r in m.vector_groups(table).collect()})
+    assert found[0] == found[1] and sum(r[1] for r in found[0]) > 200
 
 
 def test_empty_table(spark):

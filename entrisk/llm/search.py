@@ -119,8 +119,9 @@ def search_items(documents: DataFrame, queries: dict[int, set[bytes]]) -> DataFr
     bags = counted.where("doc_id IS NOT NULL AND size(terms) > 0").select("doc_id", "terms", "counts", factor)
     bags = bags.withColumn("bag", F.xxhash64("terms", "counts", "m"))
     alike = Window.partitionBy("bag", "m", "terms", "counts").orderBy("doc_id")
-    # no item can list more than BEST documents of a class
-    members = stored(bags.withColumn("first", F.min("doc_id").over(alike)).withColumn("place", F.row_number().over(alike)).where(f"place <= {BEST}"), "search-classes")
+    # no item can list more than BEST documents of a class; frames of rows let Spark cut large classes before the shuffle
+    so_far = alike.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    members = stored(bags.withColumn("first", F.min("doc_id").over(so_far)).withColumn("place", F.row_number().over(alike)).where(f"place <= {BEST}"), "search-classes")
 
     scored = score_classes(members.where("place = 1"), weights, [np.array(holders[i]) for i in range(len(numbers))], np.array(list(queries), np.int64))
     classes = _cut(scored, "item_id", [F.desc("score"), "first"]).drop("rank")

@@ -1,15 +1,16 @@
-"""Category encoders, each fitted as a mapping table and applied by a join.
+"""Category encoders, each fitted as a mapping table and applied by one join for all columns.
 
 No dictionary is pulled to the driver. A fitted mapping is stored once in the
-checkpoint folder, one folder per column: the input is scanned once to fit and
-once to encode, and the size of a column's files decides between a broadcast
-join (small categories) and a shuffle join whose hot keys the skew-join rule
-splits (addresses, say).
+checkpoint folder, so the input is scanned once to fit and once to encode. To
+encode, the columns are unpivoted to (id, column, value) rows, joined with the
+mapping and gathered by ``id``, which must be unique. The mapping's size decides
+between a broadcast join and a shuffle join whose hot values the skew-join rule
+splits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +19,39 @@ from entrisk.operators.rank import global_rank
 from entrisk.sources.checkpoint import stored
 
 
-def count_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_COUNT") -> DataFrame:
-    """Add ``c + suffix``: rows sharing each row's value of ``c``; NULL for NULL.
+def look_up(df: DataFrame, cols: Sequence[str], mapping: DataFrame, outputs: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
+    """(id, ...): what ``mapping`` says about each row's value in every column of ``cols``.
 
-    All columns are counted in one unpivoted aggregate, then joined per column.
+    ``mapping`` has one row per ``_name`` and ``_value``; NULL matches NULL. Each
+    entry of ``outputs``, such as ``{"{}_COUNT": F.col("_n")}``, becomes one column
+    per entry of ``cols``. It may also use the columns ``keep`` of ``df``, and sees
+    NULLs where the mapping has no row.
     """
-    profile = stored(category_profile(df, cols), "category-counts", by="_name")
-    out = df
-    for c in cols:
-        m = profile.where(F.col("_name") == c).select(F.col("_value").alias("_k"), F.col("_n").alias(c + suffix))
-        out = out.join(m, F.col(c).cast("string") == m["_k"], "left").drop("_k")
-    return out
+    asked = unpivot_text(df, cols, ["id", *keep])
+    known = mapping.withColumnsRenamed({"_name": "_known_name", "_value": "_known_value"})
+    same = (F.col("_name") == F.col("_known_name")) & F.col("_value").eqNullSafe(F.col("_known_value"))
+    found = asked.join(known, same, "left").select("id", "_name", *[c.alias(f"_out{i}") for i, c in enumerate(outputs.values())])
+    return found.groupBy("id").agg(
+        *[F.max(F.when(F.col("_name") == c, F.col(f"_out{i}"))).alias(name.format(c)) for i, name in enumerate(outputs) for c in cols]
+    )
+
+
+def _attach(df: DataFrame, codes: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``codes`` added, or put in place of its own."""
+    rest = [c for c in df.columns if c == "id" or c not in codes.columns]
+    joined = df.select(*rest).join(codes, "id") if len(rest) > 1 else codes
+    return joined.select(*df.columns, *[c for c in codes.columns if c not in df.columns])
+
+
+def value_counts(df: DataFrame, cols: Sequence[str], suffix: str = "_COUNT") -> DataFrame:
+    """(id, ...): for each column of ``cols``, how many rows share the row's value; NULL for NULL."""
+    profile = stored(category_profile(df, cols).select("_name", "_value", "_n"), "category-counts")
+    return look_up(df, cols, profile, {"{}" + suffix: F.col("_n")})
+
+
+def count_encode(df: DataFrame, cols: Sequence[str], suffix: str = "_COUNT") -> DataFrame:
+    """Add ``c + suffix``: rows sharing each row's value of ``c``; NULL for NULL."""
+    return _attach(df, value_counts(df, cols, suffix))
 
 
 def unpivot_text(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -87,28 +110,12 @@ def sorted_codes(df: DataFrame, cols: Sequence[str], nulls_last: bool = True) ->
     mapping = ranked.join(starts, "_name").select(
         "_name", "_value", (F.col("_pos") - F.col("_start")).alias("_code")
     )
-    return _apply_codes(df, cols, mapping, None, null_safe=True)
+    return _apply_codes(df, cols, mapping, None)
 
 
-def _apply_codes(
-    df: DataFrame,
-    cols: Sequence[str],
-    mapping: DataFrame,
-    missing_code: int | None,
-    null_safe: bool = False,
-) -> DataFrame:
-    mapping = stored(mapping, "category-codes", by="_name")
-    out = df
-    for c in cols:
-        m = mapping.where(F.col("_name") == c).select(
-            F.col("_value").alias("_k"), F.col("_code").alias("_c")
-        )
-        key = F.col(c).cast("string")
-        cond = key.eqNullSafe(m["_k"]) if null_safe else key == m["_k"]
-        out = out.join(m, cond, "left").drop("_k")
-        code = F.col("_c") if missing_code is None else F.coalesce("_c", F.lit(missing_code))
-        out = out.withColumn(c, code.cast("long")).drop("_c")
-    return out
+def _apply_codes(df: DataFrame, cols: Sequence[str], mapping: DataFrame, missing_code: int | None) -> DataFrame:
+    code = F.col("_code") if missing_code is None else F.coalesce("_code", F.lit(missing_code))
+    return _attach(df, look_up(df, cols, stored(mapping, "category-codes"), {"{}": code.cast("long")}))
 
 
 def category_profile(df: DataFrame, cols: Sequence[str], order: Column | None = None) -> DataFrame:
@@ -159,22 +166,11 @@ def counts_collapse_codes(
     codes = ranked.join(starts, "_name").select(
         "_name", "_cv", (F.col("_pos") - F.col("_start")).alias("_code")
     )
-    mapping = stored(collapsed.join(codes, ["_name", "_cv"], "left").drop("_first"), "category-codes", by="_name")
+    mapping = stored(collapsed.join(codes, ["_name", "_cv"], "left").drop("_first"), "category-codes")
+    found = look_up(df, cols, mapping, {"{}" + count_suffix: F.col("_n"), "_cv_{}": F.col("_cv"), "_code_{}": F.coalesce("_code", F.lit(-1)).cast("long")})
     types = dict(df.dtypes)
-    out = df
-    for c in cols:
-        m = mapping.where(F.col("_name") == c).select(
-            F.col("_value").alias("_k"), F.col("_n").alias("_kn"), F.col("_cv").alias("_kcv"), F.col("_code").alias("_kcode")
-        )
-        out = out.join(m, F.col(c).cast("string") == m["_k"], "left")
-        if c in coded:
-            value = F.coalesce(F.col("_kcode"), F.lit(-1)).cast("long")
-        elif types[c] == "string":
-            value = F.col("_kcv")
-        else:
-            value = F.col("_kcv").cast(types[c])
-        out = out.withColumn(c + count_suffix, F.col("_kn")).withColumn(c, value).drop("_k", "_kn", "_kcv", "_kcode")
-    return out
+    values = {c: F.col(f"_code_{c}") if c in coded else F.col(f"_cv_{c}").cast(types[c]) for c in cols}
+    return _attach(df, found.select("id", *[f"{c}{count_suffix}" for c in cols], *[v.alias(c) for c, v in values.items()]))
 
 
 def distinct_encode(
@@ -185,12 +181,8 @@ def distinct_encode(
     One unpivoted aggregate: distinct keys per (column, value).
     """
     long = unpivot_text(df, cols, [key]).where(F.col("_value").isNotNull())
-    counts = stored(long.groupBy("_name", "_value").agg(F.count_distinct(key).alias("_d")), "distinct-counts", by="_name")
-    out = df
-    for c in cols:
-        m = counts.where(F.col("_name") == c).select(F.col("_value").alias("_k"), F.col("_d").alias(c + suffix))
-        out = out.join(m, F.col(c).cast("string") == m["_k"], "left").drop("_k")
-    return out
+    counts = stored(long.groupBy("_name", "_value").agg(F.count_distinct(key).alias("_d")), "distinct-counts")
+    return _attach(df, look_up(df, cols, counts, {"{}" + suffix: F.col("_d")}))
 
 
 def smoothing_weight(n: Column, k: float = 1.0, s: float = 1.0) -> Column:
@@ -239,26 +231,14 @@ def target_encode(
             value = (all_s - (r["s"] or 0.0)) / rest_n if rest_n else None
             prior = F.when(fold_col == F.lit(r["_f"]), F.lit(value).cast("double")).otherwise(prior)
 
-    out = df.withColumn("_fold_key", fold_col)
     # Label count and sum per (column, value, fold) for every column in one aggregate.
     long = unpivot_text(labelled.withColumn("_f", fold_col).withColumn("_y", F.col(label).cast("double")), cols, ["_f", "_y"])
-    per = stored(
-        long.groupBy("_name", "_value", "_f").agg(F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_s")),
-        "label-sums", by="_name",
-    )
-    totals = per.groupBy("_name", "_value").agg(F.sum("_n").alias("_vn"), F.sum("_s").alias("_vs"))
-    for c in cols:
-        key = F.col(c).cast("string")
-        t = totals.where(F.col("_name") == c).select(F.col("_value").alias("_v"), "_vn", "_vs")
-        out = out.join(t, key.eqNullSafe(t["_v"]), "left").drop("_v")
-        if fold:
-            pf = per.where(F.col("_name") == c).select(F.col("_value").alias("_v2"), F.col("_f").alias("_f2"), "_n", "_s")
-            out = out.join(pf, key.eqNullSafe(F.col("_v2")) & (F.col("_fold_key") == F.col("_f2")), "left").drop("_v2", "_f2")
-            n = F.coalesce("_vn", F.lit(0)) - F.coalesce("_n", F.lit(0))
-            total = F.coalesce("_vs", F.lit(0.0)) - F.coalesce("_s", F.lit(0.0))
-        else:
-            n = F.coalesce("_vn", F.lit(0))
-            total = F.coalesce("_vs", F.lit(0.0))
-        out = out.withColumn(prefix + c, smoothed_mean(n, total, prior, k, smoothing))
-        out = out.drop("_vn", "_vs", "_n", "_s")
-    return out.drop("_fold_key")
+    per = long.groupBy("_name", "_value", "_f").agg(F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_s"))
+    by_fold = F.collect_list(F.struct("_f", "_n", "_s"))  # as many entries as there are folds
+    sums = stored(per.groupBy("_name", "_value").agg(by_fold.alias("_folds")), "label-sums")
+    outside = F.filter("_folds", lambda part: ~part["_f"].eqNullSafe(F.col("_own_fold")) | F.col("_own_fold").isNull())
+    n = F.coalesce(F.aggregate(outside, F.lit(0).cast("long"), lambda total, part: total + part["_n"]), F.lit(0))
+    total = F.coalesce(F.aggregate(outside, F.lit(0.0), lambda total, part: total + part["_s"]), F.lit(0.0))
+    asked = df.withColumn("_own_fold", fold_col).withColumn("_prior", prior)
+    encoded = look_up(asked, cols, sums, {prefix + "{}": smoothed_mean(n, total, F.col("_prior"), k, smoothing)}, ["_own_fold", "_prior"])
+    return _attach(df, encoded)

@@ -165,13 +165,13 @@ def encoded_matrix(t: Tables, folds: DataFrame | None = None) -> DataFrame:
     roles = co.label_roles(base, labels, t("entprise_evaluate"))
     crosses = co.crosses(base)
     cross_names = [f"cross_{c}_industryphy" for c in co.CROSSED]
-    cross_counts = encode.count_encode(crosses, cross_names).select("id", *[f"{n}_COUNT" for n in cross_names])
+    cross_counts = encode.value_counts(crosses, cross_names)
     cross_codes = encode.sorted_codes(crosses, cross_names).select("id", *cross_names)
     categories = co.target_encoding_input(base, labels).join(folds.select("id", "fold"), "id", "left")
     te = encode.target_encode(categories, co.TARGET_ENCODED, label="label", fold="fold").select(
         "id", *[f"te_{c}" for c in co.TARGET_ENCODED]
     )
-    counts = encode.count_encode(categories, co.TARGET_ENCODED).select("id", *[f"{c}_COUNT" for c in co.TARGET_ENCODED])
+    counts = encode.value_counts(categories, co.TARGET_ENCODED)
     codes = co.sorted_label_codes(base)
     start, end = parse_datetime("opfrom"), parse_datetime("opto")
     canon = co.opform_canonical()

@@ -38,12 +38,11 @@ CATEGORICAL = (
 )
 DEFAULT_PARAMS = boost.config_params((0.149, 8, 4, 150, 18, 99))
 DEEP_PARAMS = boost.TreeParams(
-    learning_rate=0.05, max_depth=8, min_child_samples=10, n_estimators=1000, num_leaves=32, l2=3.0, feature_share=0.5
+    learning_rate=0.05, max_depth=8, min_child_samples=10, n_estimators=10_000, num_leaves=256, feature_share=0.5
 )
 STACK_PARAMS = boost.TreeParams(learning_rate=0.05, max_depth=5, n_estimators=55, num_leaves=32)
 HOLDOUT_PARAMS = boost.TreeParams(
-    learning_rate=0.02, max_depth=6, min_child_samples=16, n_estimators=2000, num_leaves=63,
-    early_stopping_rounds=200, row_share=0.8, feature_share=0.4,
+    learning_rate=0.02, max_depth=6, min_child_samples=16, n_estimators=100_000, num_leaves=64, row_share=0.8, feature_share=0.4
 )
 SEEDS = (2020, 2021, 2022)
 
@@ -188,7 +187,7 @@ def fold_importance_table(t: Tables, params: boost.TreeParams = DEEP_PARAMS) ->
     rows = [
         (name, f, float(share))
         for f, model in enumerate(result.fitted.models)
-        for name, share in zip(columns, model.importance)
+        for name, share in zip(columns, model.featureImportances.toArray())
     ]
     return t.spark.createDataFrame(rows, "feature string, fold int, importance double")
 
@@ -248,7 +247,7 @@ def holdout(t: Tables, beta: float = 2.0, params: boost.TreeParams = HOLDOUT_PAR
     matrix = stored(holdout_matrix(t), "holdout-features")
     split = fo.holdout_split(t("entprise_info")).select("id", (F.col("part") == "valid").alias("check"))
     labelled = fo.cost_weights(_labelled(matrix), beta=beta).join(split, "id")
-    fitted = boost.fit_all(labelled, boost.numeric_features(matrix), [boost.Fit(params)], CATEGORICAL)
+    fitted = boost.fit_all(labelled, boost.numeric_features(matrix), [boost.Fit(params)])
     valid = boost.score_all(fitted, labelled.where("check"), ["id", "label"]).withColumn("pred", me.threshold(boost.mean_score()))
     scored = boost.score_all(fitted, matrix.where(F.col("role") == "test")).select("id", boost.mean_score().alias("score"))
     return _scores(sc.fill_template(t("entprise_evaluate"), scored), "holdout"), _report("holdout-f1", me.binary_f1(valid, []))

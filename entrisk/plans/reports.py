@@ -311,8 +311,9 @@ def blend_weight_search(spark: SparkSession, root: str) -> DataFrame:
     parts = [F.when(F.col(n) > 0, F.col(n) * F.col(r).cast("decimal(18,12)")).when(F.col(n) == 0, 0) for n, r in zip(names, RUNS)]
     pred = F.coalesce((2 * sum(parts) > sum(F.col(n) for n in names)).cast("int"), F.lit(0))
     f1 = me.binary_f1(each.withColumn("pred", pred), names)
+    every = spark.range(1).select(F.inline(choices)).join(f1, names, "left").fillna(0)  # also without labelled companies
     order = Window.orderBy(F.desc("f1"), *names)
-    ranked = stored(f1.withColumn("rank", F.row_number().over(order)), "blend-weights")
+    ranked = stored(every.withColumn("rank", F.row_number().over(order)), "blend-weights")
     best = ranked.where(F.col("rank") == 1).first()
     if best:
         weights = {r: float(best[n]) for r, n in zip(RUNS, names) if best[n]}
@@ -335,7 +336,7 @@ p AS (
   SELECT w.*, label, coalesce(
     CASE WHEN w_a > 0 THEN w_a * a ELSE 0 END + CASE WHEN w_b > 0 THEN w_b * b ELSE 0 END
     + CASE WHEN w_c > 0 THEN w_c * c ELSE 0 END + CASE WHEN w_d > 0 THEN w_d * d ELSE 0 END
-    > 500000 * (w_a + w_b + w_c + w_d), false) AS pred FROM w, s),
+    > 500000 * (w_a + w_b + w_c + w_d), false) AS pred FROM w LEFT JOIN s ON true),
 f AS (
   SELECT w_a, w_b, w_c, w_d, count(*) FILTER (pred AND label = 1) AS tp, count(*) FILTER (pred AND label = 0) AS fp,
          count(*) FILTER (NOT pred AND label = 1) AS fn FROM p GROUP BY ALL),

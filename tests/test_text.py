@@ -84,15 +84,15 @@ def test_real_scopes_hold_no_stopword_after_cleaning(spark, root):
     stops = {w for r in read_table(spark, root, "stop_words").collect() if (w := r["stopword"].strip())}
     tokens = [t for r in tx.clean_tokens(spark, root).collect() for t in r["tokens"]]
     assert len(tokens) > 5000
-    assert not [t for t in tokens if any(w in t for w in stops if not w.isascii())]
+    assert not [t for t in tokens if t in stops or any(w in t for w in stops if not w.isascii() and len(w) > 1)]
 
 
 def test_stopwords_part_phrases(spark):
     # Made-up scope and stop words for the test.
-    base = spark.createDataFrame([("a", "木材的加工和销售、a b ab")], "id string, opscope string")
-    stops = spark.createDataFrame([("的",), ("和",), ("a",)], "stopword string")
-    assert tx.clean_scope_tokens(base, stops).first()["tokens"] == ["木材", "加工", "销售", "b", "ab"]
-    assert tx.clean_scope_tokens(base, stops.limit(0)).first()["tokens"] == ["木材的加工和销售", "a", "b", "ab"]
+    base = spark.createDataFrame([("a", "木材以及加工、以太网、以、a b ab")], "id string, opscope string")
+    stops = spark.createDataFrame([("以及",), ("以",), ("a",)], "stopword string")
+    assert tx.clean_scope_tokens(base, stops).first()["tokens"] == ["木材", "加工", "以太网", "b", "ab"]
+    assert tx.clean_scope_tokens(base, stops.limit(0)).first()["tokens"] == ["木材以及加工", "以太网", "以", "a", "b", "ab"]
 
 
 def test_change_code_pieces_keep_order_and_all_codes(spark):

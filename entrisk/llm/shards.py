@@ -13,6 +13,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entrisk.sources.checkpoint import scratch_path
+
 #: Slots of the table: a prime, about a hundred times the number of shards at least.
 SLOTS = 65_537
 #: Shards of the document table.
@@ -63,6 +65,7 @@ def write_shards(rows: DataFrame, keys: list[str], shards: list[str], path: str,
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``slot`` and ``shard`` of every document."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id")
-    return place(documents, ["doc_id"], SHARDS)
+    """Writes all documents into shards in the checkpoint folder; ``doc_id``, ``slot`` and ``shard`` as they stand there."""
+    path = scratch_path(spark, "document-shards")
+    write_shards(spark.read.parquet(f"{folder}/documents.parquet"), ["doc_id"], SHARDS, path, files=1)
+    return spark.read.parquet(path).select("doc_id", "slot", "shard")

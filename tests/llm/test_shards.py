@@ -28,3 +28,13 @@ def test_rows_are_placed_by_key_and_written(spark, scratch_dir):
     m.write_shards(rows, ["id"], ["a", "b", "c"], f"{scratch_dir}/out")
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 5000
     assert m.place(rows.limit(0), ["id"], ["a"]).count() == 0
+
+
+def test_shards_hold_every_document_once(spark, root):
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    placed = m.document_shards(spark, root)
+    written = spark.read.parquet(placed.inputFiles()[0].split("/shard=")[0])
+    assert written.columns == [*documents.columns, "slot", "shard"]
+    assert written.select(*documents.columns).exceptAll(documents).count() == 0 and written.count() == documents.count() == placed.count()
+    table = m.lookup_table(m.SHARDS)
+    assert all(r.shard == m.SHARDS[table[r.slot]] for r in placed.collect())

@@ -3,19 +3,23 @@
 Each entity's values of a text column form one document, one token per value.
 Term counts are aggregated per (entity, term) before anything is grouped by
 entity, so a document's size is bounded by the vocabulary, never by the rows
-of a hot entity. The vocabulary is the set of distinct terms of a categorical
-column; it is checked against ``max_vocab`` before the driver sees it. The
-SVD is MLlib's ``RowMatrix.computeSVD`` (uncentred), which builds the
-vocabulary-square Gramian across executors.
+of a hot entity. Terms are numbered by a distributed rank and documents are
+sparse, so the vocabulary has no limit. The SVD is MLlib's
+``RowMatrix.computeSVD`` (uncentred); of its results, only the loadings of the
+wanted components, a few numbers per term, pass through the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from entrisk.operators.rank import global_rank
+from entrisk.sources.checkpoint import scratch_path, stored
 
 
 def term_counts(df: DataFrame, key: str, col: str, min_len: int = 2) -> DataFrame:
@@ -50,62 +54,43 @@ def raw_weights(df: DataFrame, key: str, col: str) -> DataFrame:
     return term_counts(df, key, col).select("_key", "term", F.col("tf").alias("w"))
 
 
-def document_vectors(weights: DataFrame, key: str, all_keys: DataFrame, max_vocab: int = 10_000) -> tuple[DataFrame, list[str]]:
-    """(key, dense weight array) per entity over a sorted vocabulary."""
-    n_terms = weights.select("term").distinct().count()
-    if n_terms > max_vocab:
-        raise ValueError(f"vocabulary of {n_terms} terms exceeds {max_vocab}")
-    vocab = sorted(r["term"] for r in weights.select("term").distinct().collect())
-    size = len(vocab)
-    spine = all_keys.select(F.col(key).alias("_key")).distinct()
-    if size == 0:
-        return spine.select(F.col("_key").alias(key), F.array().cast("array<double>").alias("a")), vocab
-    term_index = F.create_map(*[x for i, t in enumerate(vocab) for x in (F.lit(t), F.lit(i))])
-    entries = weights.select("_key", F.struct(term_index[F.col("term")].alias("i"), F.col("w")).alias("e"))
-    per_doc = entries.groupBy("_key").agg(F.map_from_entries(F.collect_list("e")).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
-    docs = spine.join(per_doc, "_key", "left").select(
-        F.col("_key").alias(key),
-        F.when(F.col("m").isNull(), F.array_repeat(F.lit(0.0), size)).otherwise(dense).alias("a"),
-    )
-    return docs, vocab
+def sparse_documents(entries: DataFrame, size: int) -> DataFrame:
+    """(v): one sparse vector of length ``size`` per ``_key`` from its entries (``i``, ``w``).
+
+    SQL can't build vectors, but their stored form is a plain struct, which is
+    written and read back as vectors.
+    """
+    listed = entries.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("i", "w"))).alias("e"))
+    parts = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"), F.col("e.i").alias("indices"), F.col("e.w").alias("values"))
+    spark, path = entries.sparkSession, scratch_path(entries.sparkSession, "documents")
+    listed.select(parts.alias("v")).write.parquet(path)
+    return spark.read.schema(StructType([StructField("v", VectorUDT())])).parquet(path)
 
 
-def truncated_svd(docs: DataFrame, key: str, n: int, prefix: str) -> DataFrame:
-    """Projections of each document on the top ``n`` right singular vectors.
+def component_loadings(entries: DataFrame, size: int, n: int) -> list[list[float]]:
+    """The top ``n`` right singular vectors of the documents; those without a singular value above 0 are left out.
 
-    Signs make each component's largest-magnitude loading positive; a
-    component without a (non-zero) singular value is 0.
+    Signs make each component's largest-magnitude loading positive.
     """
-    first = docs.select(F.size("a").alias("s")).first()
-    width = first["s"] if first else 0
-    loadings: list[list[float]] = []
-    if width:
-        rows = MLUtils.convertVectorColumnsFromML(docs.select(array_to_vector("a").alias("v")), "v")
-        k = min(n, width)
-        svd = RowMatrix(rows).computeSVD(k, computeU=False)
-        sigma = list(svd.s.toArray())
-        v = svd.V.toArray()
-        for j in range(len(sigma)):
-            if not sigma[j] > 0:
-                continue
-            col = [float(v[i, j]) for i in range(width)]
-            top = max(range(width), key=lambda i: abs(col[i]))
-            sign = -1.0 if col[top] < 0 else 1.0
-            loadings.append([sign * x for x in col])
-    out = [F.col(key)]
-    for j in range(n):
-        if j < len(loadings):
-            coeffs = F.array(*[F.lit(x) for x in loadings[j]])
-            proj = F.aggregate(F.zip_with("a", coeffs, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-        else:
-            proj = F.lit(0.0)
-        out.append(proj.alias(f"{prefix}_{j}"))
-    return docs.select(*out)
+    rows = MLUtils.convertVectorColumnsFromML(sparse_documents(entries, size), "v")
+    svd = RowMatrix(rows).computeSVD(min(n, size), computeU=False)
+    found = []
+    for sigma, column in zip(svd.s.toArray(), svd.V.toArray().T):
+        if sigma > 0:
+            found.append((-column if column[abs(column).argmax()] < 0 else column).tolist())
+    return found
 
 
 def entity_svd(df: DataFrame, key: str, col: str, n: int = 2, tfidf: bool = True) -> DataFrame:
-    weights = tfidf_weights(df, key, col) if tfidf else raw_weights(df, key, col)
-    docs, _ = document_vectors(weights, key, df)
+    """Projections of each entity's document on the top ``n`` components; 0 for an entity or component without any."""
     prefix = f"svd_{'tfidf' if tfidf else 'countvec'}_{col}"
-    return truncated_svd(docs, key, n, prefix)
+    weights = stored(tfidf_weights(df, key, col) if tfidf else raw_weights(df, key, col), "term-weights")
+    terms = stored(global_rank(weights.select("term").distinct(), ["term"], out="i").select("term", F.col("i").cast("int")), "term-numbers")
+    size = terms.count()
+    entries = weights.join(terms, "term").select("_key", "i", "w")
+    loadings = component_loadings(entries, size, n) if size else []
+    columns = [*loadings, *[[0.0] * size] * (n - len(loadings))]
+    table = df.sparkSession.createDataFrame(list(zip(range(size), *columns)), ", ".join(["i int", *[f"_c{j} double" for j in range(n)]]))
+    projected = entries.join(table, "i").groupBy("_key").agg(*[F.sum(F.col("w") * F.col(f"_c{j}")).alias(f"{prefix}_{j}") for j in range(n)])
+    everyone = df.select(F.col(key).alias("_key")).distinct()
+    return everyone.join(projected, "_key", "left").fillna(0.0).withColumnRenamed("_key", key)

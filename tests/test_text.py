@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
+from entrisk.ml.text_vectors import entity_svd
 from entrisk.plans import text as tx
+from entrisk.sources.tables import read_table
 
 
 def _brute_force(news: pd.DataFrame, tfidf: bool, n: int = 2) -> pd.DataFrame:
@@ -140,3 +143,23 @@ def test_report_sequences_in_year_then_stored_order(spark):
     got = [t for r in tx.report_sequences(df, chunk=4).orderBy("piece").collect() for t in r["tokens"]]
     assert got[0] == "STATE=1.0" and got[6] == "STATE=2.0" and len(got) == 12
     assert got[1] == "EMPNUMSIGN=nan"
+
+
+def test_text_svd_takes_any_vocabulary(spark):
+    # Made-up documents: one term of their own each, and one that all share.
+    rows = [(str(i), f"term{i}") for i in range(12_000)] + [(str(i), "common") for i in range(12_000)]
+    got = entity_svd(spark.createDataFrame(rows, "id string, t string"), "id", "t", n=1, tfidf=False)
+    first = [r[1] for r in got.collect()]
+    assert len(first) == 12_000 and max(first) - min(first) < 1e-6 and abs(first[0] - 1) < 0.01
+
+
+def test_companies_with_equal_codes_get_equal_vectors(spark, root):
+    base = read_table(spark, root, "base_info").select("id", "opscope")
+    both = tx.sequence_embedding(spark, root).join(base, "id")
+    scopes = [c for c in both.columns if c.startswith("w2v_scope")]
+    assert both.count() == base.count()
+    assert both.groupBy("opscope").agg(F.count_distinct(*scopes).alias("n")).where("n > 1").count() == 0
+    reports = tx.report_sequences(read_table(spark, root, "annual_report_info", stored_order=True)).where("piece = 0")
+    codes = both.join(reports.select("id", F.array_sort("tokens").alias("tokens")), "id")
+    spread = codes.groupBy("tokens").agg(F.count("*").alias("n"), (F.max("w2v_report_0") - F.min("w2v_report_0")).alias("apart"))
+    assert spread.where("n > 1").count() > 0 and spread.where("apart > 1e-6").count() == 0

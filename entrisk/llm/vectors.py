@@ -1,12 +1,13 @@
 """Near-duplicate vectors by counting collisions of one-dimensional projections.
 
-Vectors are projected on many random directions. Close vectors have close
-projections, so along each sorted direction a window around a vector holds
-almost all of its near-duplicates. A pair is compared exactly, in double
-precision, if it shares enough of the windows; how many is set so that a pair
-just at the threshold passes with the wanted probability. Labels of many vectors
-are cut into parts of which any two meet in a task of their own, so that the work
-of a task stays bounded and no pair is missed.
+Vectors are projected on many random directions and sorted along each. Close
+vectors have close projections, so a window around a vector's place in the sorted
+order holds almost all of its near-duplicates. A pair is compared exactly, in
+double precision, if it shares enough of the windows; how many is set so that a
+pair just at the threshold passes with the wanted probability. Windows are sets of
+bits, one for each vector, so that one operation counts 64 pairs. Labels of many
+vectors are cut into parts of which any two meet in a task of their own, so that
+the work of a task stays bounded and no pair is missed.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrisk.llm.components import connected_components
 from entrisk.llm.pair_blocks import pair_blocks
+from entrisk.operators.components import connected_components
 from entrisk.sources.checkpoint import freeze
 
 #: Directions whose window collisions are counted, the share of threshold pairs that one window holds, and that all steps find.
-DIRECTIONS, IN_WINDOW, RECALL = 16, 0.95, 0.99
+DIRECTIONS, IN_WINDOW, RECALL = 24, 0.95, 0.999
 #: Vectors of a part; labels with more are cut into several.
 GROUP_ROWS = 20_000
+#: Windows begin and end at every so many places of a sorted order, rounded outwards.
+STEP = 64
 
 
 def least_collisions(directions: int = DIRECTIONS, inside: float = IN_WINDOW, recall: float = RECALL) -> int:
@@ -39,26 +42,57 @@ def least_collisions(directions: int = DIRECTIONS, inside: float = IN_WINDOW, re
     return 1
 
 
-def linked_pairs(unit: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions (i, j), i before j along the first direction, of rows of length 1 that collide often and are close."""
-    count, size = unit.shape
+class SortedLine:
+    """Values sorted along one direction, and for every ``STEP``-th place the set of all before it."""
+
+    def __init__(self, values: np.ndarray):
+        order = np.argsort(values, kind="stable")
+        place = np.full(-(-len(values) // 64) * 64, len(values))
+        place[order] = np.arange(len(values))
+        self.values = values[order]
+        ends = np.arange(0, len(values) + STEP, STEP).clip(max=len(values))
+        self.before = np.stack([np.packbits(place < end, bitorder="little").view(np.uint64) for end in ends])
+
+    def around(self, centres: np.ndarray, window: float) -> np.ndarray:
+        """For each centre the set of values at most ``window`` away, and a few next to them."""
+        first = np.searchsorted(self.values, centres - window, "left") // STEP
+        last = -(-np.searchsorted(self.values, centres + window, "right") // STEP)
+        return self.before[first] ^ self.before[last]
+
+
+def colliding_pairs(left: np.ndarray, right: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions (i in ``left``, j in ``right``) of rows of length 1 that share enough windows."""
+    size = left.shape[1]
     axes = np.random.default_rng(3).normal(size=(DIRECTIONS, size))
-    lines = unit @ (axes / np.linalg.norm(axes, axis=1, keepdims=True)).T
+    axes = (axes / np.linalg.norm(axes, axis=1, keepdims=True)).T
     apart = math.sqrt(2 * (1 - cosine))
-    window = min(apart, 1.96 * apart / math.sqrt(size))
-    order = np.argsort(lines[:, 0], kind="stable")
-    lines, least, block = np.ascontiguousarray(lines[order].T.astype(np.float32)), least_collisions(), 128
-    for start in range(0, count, block):
-        stop = min(start + block, count)
-        # Without a collision on the first line a pair may still pass, by the others; projections of close vectors differ by no more than these.
-        end = int(np.searchsorted(lines[0], lines[0, stop - 1] + apart + 1e-5, "right"))
-        shared = np.zeros((stop - start, end - start), np.int8)
-        for line in lines:
-            shared += np.abs(line[start:stop, None] - line[None, start:end]) <= window
-        i, j = np.nonzero(np.triu(shared >= least, 1))
-        for at in range(0, len(i), 200_000):
-            a, b = order[i[at : at + 200_000] + start], order[j[at : at + 200_000] + start]
-            near = np.einsum("ij,ij->i", unit[a], unit[b]) >= cosine
+    # Projections of close vectors never differ by more than ``apart``; rounding may add a little.
+    window = min(apart, 1.96 * apart / math.sqrt(size)) + 1e-9
+    centres, lines = (left @ axes).T, [SortedLine(values) for values in (right @ axes).T]
+    misses, block = DIRECTIONS - least_collisions(), 128
+    for start in range(0, len(left), block):
+        asked = centres[:, start : start + block]
+        # within[m]: the pairs that have missed at most m windows so far.
+        within = [np.full((asked.shape[1], lines[0].before.shape[1]), ~np.uint64(0)) for _ in range(misses + 1)]
+        for line, at in zip(lines, asked):
+            hit = line.around(at, window)
+            for m in range(misses, 0, -1):
+                within[m] &= hit
+                within[m] |= within[m - 1]
+            within[0] &= hit
+        i, word = np.nonzero(within[misses])
+        pair, bit = np.nonzero(np.unpackbits(within[misses][i, word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+        i, j = i[pair] + start, word[pair] * 64 + bit
+        real = j < len(right)
+        yield i[real], j[real]
+
+
+def linked_pairs(left: np.ndarray, right: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The colliding pairs that are as close as ``cosine``, by their exact cosine."""
+    for i, j in colliding_pairs(left, right, cosine):
+        for at in range(0, len(i), 100_000):
+            a, b = i[at : at + 100_000], j[at : at + 100_000]
+            near = np.einsum("ij,ij->i", left[a], right[b]) >= cosine
             if near.any():
                 yield a[near], b[near]
 
@@ -77,12 +111,13 @@ def _compare(frame: pd.DataFrame, cosine: float) -> pd.DataFrame:
     vectors = np.stack(frame["embedding"].to_numpy()).astype(np.float64)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     ids, copies, part = frame["id"].to_numpy(), frame["copies"].to_numpy(), frame["part"].to_numpy()
-    across = frame["left_part"].iloc[0] != frame["right_part"].iloc[0]
+    left, right = (np.flatnonzero(part == frame[side].iloc[0]) for side in ("left_part", "right_part"))
+    one_part = frame["left_part"].iloc[0] == frame["right_part"].iloc[0]
     links, lowest, root = np.zeros(len(ids), np.int64), ids.copy(), np.arange(len(ids))
-    for a, b in linked_pairs(unit, cosine):
-        if across:  # pairs of one part meet in that part's own block
-            new = part[a] != part[b]
-            a, b = a[new], b[new]
+    for i, j in linked_pairs(unit[left], unit[right], cosine) if len(left) and len(right) else ():
+        a, b = left[i], right[j]
+        if one_part:  # each pair collides from both of its ends
+            a, b = a[a < b], b[a < b]
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
         _unite(root, a, b)

@@ -22,14 +22,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entrisk.llm.components import connected_components
 from entrisk.llm.pair_blocks import pair_blocks
+from entrisk.operators.components import connected_components
 from entrisk.sources.checkpoint import freeze
 
 #: Fingerprints collected to fit the shared upper tree; all fingerprints are then dealt by it.
 SAMPLE_ROWS = 100_000
 #: Fingerprints that a shard should hold, that a leaf compares at once, and that a task takes at most.
-SHARD_ROWS, LEAF_ROWS, TASK_ROWS = 5_000, 500, 1_000_000
+SHARD_ROWS, LEAF_ROWS, TASK_ROWS = 5_000, 500, 100_000
 
 
 def simhash(text: str | None, shingle_words: int = 3, seed: int = 42) -> int:

@@ -12,6 +12,8 @@ from the last committed batch without losing or double-counting rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ FILES_PER_BATCH = 1000
 CHANGE_FIELDS = ("bgxmdm", "bgq", "bgh", "bgrq")
 
 
-def _stream(spark: SparkSession, source: str, name: str, files_per_batch: int, glob: str | None) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int, glob: str | None) -> DataFrame:
     """Rows of the parquet files in folder ``source`` (optionally only names matching ``glob``)."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     if glob:
@@ -33,7 +35,7 @@ def _stream(spark: SparkSession, source: str, name: str, files_per_batch: int, g
     return nan_to_null(reader.parquet(source))
 
 
-def _stored_files(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+def stored_files(spark: SparkSession, root: str, name: str) -> dict[str, str]:
     """Where a table's files lie: in a folder of its own, or as one file among other tables."""
     path = table_path(root, name)
     files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
@@ -94,12 +96,14 @@ def news_state(rows: DataFrame, as_of: str = NEWS_AS_OF) -> DataFrame:
     )
 
 
-def run_to_current(state: DataFrame, out: str, checkpoint: str, once: bool = True):
-    """Start the streaming query; each micro-batch rewrites ``out``/current."""
+def run_to_current(
+    state: DataFrame, out: str, checkpoint: str, once: bool = True, report: Callable[[DataFrame], DataFrame] = lambda current: current
+):
+    """Start the streaming query; each micro-batch rewrites ``out``/current with the ``report`` of the whole state."""
     current = f"{out.rstrip('/')}/current"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(current)
+        report(batch).write.mode("overwrite").parquet(current)
 
     writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -110,7 +114,7 @@ def stream_change_features(
     spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1,
     glob: str | None = None, once: bool = True,
 ):
-    rows = _stream(spark, source, "change_info", files_per_batch, glob)
+    rows = stream_table(spark, source, "change_info", files_per_batch, glob)
     return run_to_current(change_state(change_items(rows)), out, checkpoint, once)
 
 
@@ -118,11 +122,11 @@ def stream_news_features(
     spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1,
     glob: str | None = None, as_of: str = NEWS_AS_OF, once: bool = True,
 ):
-    rows = _stream(spark, source, "news_info", files_per_batch, glob)
+    rows = stream_table(spark, source, "news_info", files_per_batch, glob)
     return run_to_current(news_state(rows, as_of), out, checkpoint, once)
 
 
-def _finish(spark: SparkSession, query, out: str) -> DataFrame:
+def finish(spark: SparkSession, query, out: str) -> DataFrame:
     query.awaitTermination()
     return spark.read.parquet(f"{out.rstrip('/')}/current")
 
@@ -131,15 +135,15 @@ def change_features_stream(spark: SparkSession, root: str) -> DataFrame:
     """change_info streamed in stored order to completion; the current per-company table."""
     work = scratch_path(spark, "change-stream")
     query = stream_change_features(
-        spark, out=f"{work}/out", checkpoint=f"{work}/checkpoint", files_per_batch=FILES_PER_BATCH, **_stored_files(spark, root, "change_info")
+        spark, out=f"{work}/out", checkpoint=f"{work}/checkpoint", files_per_batch=FILES_PER_BATCH, **stored_files(spark, root, "change_info")
     )
-    return _finish(spark, query, f"{work}/out")
+    return finish(spark, query, f"{work}/out")
 
 
 def news_features_stream(spark: SparkSession, root: str) -> DataFrame:
     """news_info streamed in stored order to completion; the current per-company table."""
     work = scratch_path(spark, "news-stream")
     query = stream_news_features(
-        spark, out=f"{work}/out", checkpoint=f"{work}/checkpoint", files_per_batch=FILES_PER_BATCH, **_stored_files(spark, root, "news_info")
+        spark, out=f"{work}/out", checkpoint=f"{work}/checkpoint", files_per_batch=FILES_PER_BATCH, **stored_files(spark, root, "news_info")
     )
-    return _finish(spark, query, f"{work}/out")
+    return finish(spark, query, f"{work}/out")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections.abc import Sequence
 
@@ -9,8 +10,10 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, datetime.date):  # one library gives dates, the other midnights
+        return pd.Timestamp(v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "item"):

@@ -40,3 +40,12 @@ def test_approx_change_diversity_within_bounds(spark, root):
         assert ((a - e).abs()[small] <= 1).all(), c
         assert (((a - e).abs() / e.clip(lower=1))[~small] <= 0.05).all(), c
         assert ((a >= 1) == (e >= 1)).all(), c
+
+
+def test_sketched_counts_are_right_for_few_values_and_stay_small(spark):
+    rows = [("a", 1, "", None, 20200101), ("a", 1, "x", None, 20200101), ("a", None, None, None, 20200101), ("b", 2, "", None, 7)]
+    change = spark.createDataFrame(rows, "id string, bgxmdm long, bgq string, bgh string, bgrq long")
+    got = {r["id"]: tuple(r)[1:] for r in ch.change_block_approx(change).collect()}
+    assert got == {"a": (2, 1, 2, 0, 1), "b": (1, 1, 1, 0, 1)}
+    plan = ch.change_block_approx(change)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan

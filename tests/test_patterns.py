@@ -57,3 +57,15 @@ def test_changes_of_one_day_follow_no_order(spark):
     got = {r.pattern: (r.companies, r.unlawful, r.lift) for r in patterns.common_series(change, labels, one_in=3).collect()}
     assert got == {"110": (2, 1, 1.5), "114": (2, 1, 1.5), **dict.fromkeys(["110>114", "114>110", "110>110", "110>114>110"], (1, 1, 3.0))}
     assert patterns.common_series(change, labels.limit(0)).count() == 0
+
+
+def test_series_join_codes_of_a_company_and_not_its_single_changes(spark):
+    changes = [("a", code, 20000000 + day) for day in range(1, 2001) for code in (1, 2)] + [("b", 1, 20000001), ("b", 2, 20000002)]
+    change = spark.createDataFrame(changes, "id string, bgxmdm long, bgrq long")
+    labels = spark.createDataFrame([("a", 0), ("b", 1)], "id string, label int")
+    joined, common = [], patterns._common
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(patterns, "_common", lambda shown, *rest: joined.append(shown.count()) or common(shown, *rest))
+        got = {r.pattern: r.companies for r in patterns.common_series(change, labels, one_in=2).collect()}
+    assert len(got) == 2 + 4 + 8 and got["1>2"] == 2 and got["2>1"] == 1
+    assert joined == [4, 5, 8]

@@ -62,3 +62,15 @@ def test_nearest_companies_equal_the_best_of_all_pairs(spark, monkeypatch, block
     assert {key: np.allclose(values, want[key], atol=2e-9) for key, values in best(got["similarity"]).items()} == dict.fromkeys(want, True)
     labels = con.execute("SELECT id, label FROM entprise_info").df().set_index("id")["label"]
     assert (got["label"].to_numpy() == labels.loc[got.index.get_level_values(1)].to_numpy()).all()
+
+
+def test_companies_are_sent_to_few_blocks_of_a_large_table():
+    assert [similar._parts(n) for n in (0, 3_999, 8_000, 500_000, 1_000_000)] == [1, 1, 3, 9, 9]
+    assert similar._parts(30_000_000) == 201
+
+
+def test_companies_without_terms_have_no_similar_ones(spark):
+    terms = spark.createDataFrame([("a", [1], [1.0], 1.0), ("b", [1], [1.0], 1.0), ("c", [2], [1.0], 1.0)], "id string, terms array<long>, weights array<double>, length double")
+    labels, evaluate = spark.createDataFrame([("a", 1), ("x", 0)], "id string, label int"), spark.createDataFrame([("b",), ("c",), ("y",)], "id string")
+    assert [tuple(r) for r in similar.nearest_labelled(terms, labels, evaluate).collect()] == [("b", "a", 1, 1.0)]
+    assert similar.nearest_labelled(terms, labels, evaluate.where("id = 'y'")).count() == 0

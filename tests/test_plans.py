@@ -56,3 +56,8 @@ def test_child_blocks_aggregate_before_the_shuffle(spark, root):
     for job in (children.change_features, children.tax_features, children.news_features):
         plan = plan_text(job(spark, root))
         assert "partial_count" in plan, job.__name__
+
+
+def test_change_values_meet_before_a_task_gathers_them(spark, root):
+    tree = plan_text(children.change_features(spark, root)).split("(1) Scan")[0]
+    assert "Aggregate" in tree and "Aggregate" not in tree[tree.rindex("Exchange"):]

@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from entrisk.operators import encode
 from entrisk.plans import children, company, features, reports
 from entrisk.sources.tables import Tables
 
@@ -61,3 +62,11 @@ def test_child_blocks_aggregate_before_the_shuffle(spark, root):
 def test_change_values_meet_before_a_task_gathers_them(spark, root):
     tree = plan_text(children.change_features(spark, root)).split("(1) Scan")[0]
     assert "Aggregate" in tree and "Aggregate" not in tree[tree.rindex("Exchange"):]
+
+
+def test_sorted_codes_gather_values_from_partitions_of_bounded_size(spark, monkeypatch):
+    seen, rank = [], encode.global_rank
+    monkeypatch.setattr(encode, "global_rank", lambda df, *rest, **more: seen.append(plan_text(df)) or rank(df, *rest, **more))
+    table = spark.createDataFrame([("a", "x"), ("b", None), ("c", "w")], "id string, code string")
+    assert {r.id: r.code for r in encode.sorted_codes(table, ["code"]).collect()} == {"a": 1, "b": 2, "c": 0}
+    assert "REBALANCE" in seen[0]

@@ -70,3 +70,17 @@ def test_sorted_codes_gather_values_from_partitions_of_bounded_size(spark, monke
     table = spark.createDataFrame([("a", "x"), ("b", None), ("c", "w")], "id string, code string")
     assert {r.id: r.code for r in encode.sorted_codes(table, ["code"]).collect()} == {"a": 1, "b": 2, "c": 0}
     assert "REBALANCE" in seen[0]
+
+
+def test_columns_with_few_values_are_looked_up_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(encode, "FEW_VALUES", 3)
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the mapping were large
+    try:
+        table = spark.createDataFrame([(str(i), i % 2, i if i else None) for i in range(20)], "id string, few int, many int")
+        counts = encode.value_counts(table, ["few", "many"])
+        plan = plan_text(counts)
+        assert {r.id: (r.few_COUNT, r.many_COUNT) for r in counts.collect()} == {str(i): (10, 1 if i else None) for i in range(20)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entrisk.operators.components import connected_components
+from entrisk.operators.rank import global_rank
 from entrisk.sources.checkpoint import freeze, stored
 from entrisk.sources.tables import read_table
 
@@ -76,17 +77,21 @@ def grouped_by_people(change: DataFrame, labels: DataFrame) -> DataFrame:
     ``bgh``) stands in changes of both on one day. A group is named after its
     smallest id; a company without links is a group of its own.
     """
-    day = F.substring(F.col("bgrq").cast("string"), 1, 8)
-    person = F.explode(F.array("bgq", "bgh"))
-    seen = change.select("id", day.alias("day"), person.alias("person")).where(F.col("person").rlike(r"\A[0-9a-f]{16}\z")).distinct()
-    # everyone of a day and person is linked to the smallest company there, so many companies need no pairs
-    first = seen.groupBy("day", "person").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    groups = connected_components(seen.join(first, ["day", "person"]).select(F.col("id").alias("a"), "b"))
-    members = change.select("id").distinct().join(groups.withColumnRenamed("node", "id"), "id", "left")
-    members = members.select("id", F.coalesce("component", "id").alias("group_id"))
+    # companies are numbered in the order of their ids, as every round would send long ids again
+    companies = stored(global_rank(change.select("id").where("id IS NOT NULL").distinct(), ["id"], "company"), "companies")
+    people = [F.when(F.col(c).rlike(r"\A[0-9a-f]{16}\z"), F.conv(c, 16, -10).cast("long")) for c in ("bgq", "bgh")]
+    changes = change.select("id", F.substring(F.col("bgrq").cast("string"), 1, 8).alias("day"), F.array_distinct(F.array_compact(F.array(*people))).alias("people"))
+    seen = changes.where(F.size("people") > 0).join(companies, "id").select("company", "day", F.explode("people").alias("person"))
+    seen = stored(seen, "people-of-changes")
+    # everyone of a day and person is linked to the first company there, so many companies need no pairs
+    first = seen.groupBy("day", "person").agg(F.min("company").alias("b"), F.max("company").alias("last")).where("b < last").drop("last")
+    links = seen.join(stored(first, "shared-people"), ["day", "person"]).select(F.col("company").alias("a"), "b")
+    groups = connected_components(links).withColumnRenamed("node", "company")
+    members = companies.join(groups, "company", "left").select("id", F.coalesce("component", "company").alias("group"))
     members = stored(members.join(labels.select("id", "label"), "id", "left"), "company-groups")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("companies"), F.count_if(F.col("label") == 1).alias("unlawful"))
-    return members.join(sizes, "group_id").select("id", "group_id", "companies", "unlawful")
+    sizes = members.groupBy("group").agg(F.count("*").alias("companies"), F.count_if(F.col("label") == 1).alias("unlawful"))
+    named = sizes.join(companies.select(F.col("company").alias("group"), F.col("id").alias("group_id")), "group")
+    return members.join(named, "group").select("id", "group_id", "companies", "unlawful")
 
 
 def company_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -90,3 +90,14 @@ def test_people_group_companies_only_on_the_same_day(spark):
     sizes, bad = Counter(group.values()), Counter(group[i] for i in group if i in unlawful)
     got = {tuple(r) for r in networks.grouped_by_people(change, labels).collect()}
     assert len(sizes) > 5 and got == {(i, g, sizes[g], bad[g]) for i, g in group.items()}
+
+
+def test_companies_are_linked_by_number(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(networks, "connected_components", lambda links: seen.append(links.dtypes) or connected_components(links))
+    lowest, highest = "0" * 16, "f" * 16
+    rows = [("b", 20200101, lowest, None), ("a", 20200101, None, lowest), ("c", 20200101, highest, "x"), (None, 20200101, highest, lowest)]
+    change = spark.createDataFrame(rows, "id string, bgrq long, bgq string, bgh string")
+    labels = spark.createDataFrame([("b", 1)], "id string, label int")
+    assert {tuple(r) for r in networks.grouped_by_people(change, labels).collect()} == {("a", "a", 2, 1), ("b", "a", 2, 1), ("c", "c", 1, 0)}
+    assert seen == [[("a", "bigint"), ("b", "bigint")]]

@@ -49,3 +49,16 @@ def test_sketched_counts_are_right_for_few_values_and_stay_small(spark):
     assert got == {"a": (2, 1, 2, 0, 1), "b": (1, 1, 1, 0, 1)}
     plan = ch.change_block_approx(change)._jdf.queryExecution().executedPlan().toString()
     assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
+
+
+def test_companies_with_many_changes_count_alike(spark):
+    rows = [(f"c{i % 5 * (i % 3)}", i % 4 or None, str(i % 7), None if i % 2 else "", 20200101000000 + i % 3 * 10**10) for i in range(200)]
+    change = spark.createDataFrame(rows + [(None, None, None, "x", None)] * 3, "id string, bgxmdm long, bgq string, bgh string, bgrq long")
+    want = {}
+    for key in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == key]
+        kinds = [{x for x in (r[k] for r in mine) if x is not None} for k in (1, 2, 3, 4)]
+        want[key] = (sum(r[1] is not None for r in mine), *map(len, kinds))
+    want[None] = (0, 0, 0, 1, 0)
+    for many in (0, 20, 1000):
+        assert {r["id"]: tuple(r)[1:] for r in ch.change_block(change, many).collect()} == want

@@ -64,6 +64,11 @@ def test_change_values_meet_before_a_task_gathers_them(spark, root):
     assert "Aggregate" in tree and "Aggregate" not in tree[tree.rindex("Exchange"):]
 
 
+def test_a_change_is_sent_as_one_row(spark, root):
+    tree = plan_text(children.change_features(spark, root)).split("(1) Scan")[0]
+    assert tree[: tree.index("Generate")].count("Exchange") == 1  # rows per field first appear where a company's changes have met
+
+
 def test_sorted_codes_gather_values_from_partitions_of_bounded_size(spark, monkeypatch):
     seen, rank = [], encode.global_rank
     monkeypatch.setattr(encode, "global_rank", lambda df, *rest, **more: seen.append(plan_text(df)) or rank(df, *rest, **more))

@@ -31,3 +31,9 @@ def test_rank_within_groups(spark):
     want = pdf.assign(r=pdf.groupby("g")["k"].rank(method="first").astype(int) - 1)
     merged = got.merge(want, on=["g", "k"])
     assert (merged["r_x"] == merged["r_y"]).all()
+
+
+def test_small_tables_are_ranked_in_few_partitions(spark):
+    ranked = global_rank(spark.range(1000).repartition(5), ["id"], out="r")
+    assert ranked.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert ranked.where("r = id").count() == 1000
